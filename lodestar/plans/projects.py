@@ -273,3 +273,28 @@ def detect_project_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
         seed=1,
         threshold=THRESHOLD,
     )
+
+
+# Distances and z-scores computed in SQL with the registered session functions.
+DISTANCE_FUNCTIONS_SQL = """
+SELECT f.projectid,
+       calculateSquareDistance(f.features, a.cluster) AS distance,
+       calculateZScore(calculateSquareDistance(f.features, a.cluster),
+                       (SELECT mean FROM distance_stats),
+                       (SELECT stddev FROM distance_stats)) AS zscore
+FROM project_features f
+JOIN assign_fixed_centres a ON f.projectid = a.projectid
+"""
+
+
+def register_distance_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances and z-scores from SQL through calculateSquareDistance and calculateZScore."""
+    from lodestar.functions.sql_functions import register_distance_functions as register
+
+    assigned, _, centres = _fixed_assignment(spark, tables_dir)
+    register(spark, centres)
+    current = assigned.select(PROJECT_ID, *PROJECT_FEATURES)
+    assemble_features(current).createOrReplaceTempView("project_features")
+    assigned.select(PROJECT_ID, "cluster").createOrReplaceTempView("assign_fixed_centres")
+    O.distance_stats(assigned).createOrReplaceTempView("distance_stats")
+    return spark.sql(DISTANCE_FUNCTIONS_SQL)
