@@ -140,9 +140,9 @@ def require_decodable(decoded: DataFrame) -> DataFrame:
     return decoded.where(checked)
 
 
-def feed_name(key: Column = F.col("key")) -> Column:
+def feed_name(key: Column | None = None) -> Column:
     """The sending feed: the record key as UTF-8 text (NULL keys stay NULL)."""
-    return key.cast("string")
+    return (F.col("key") if key is None else key).cast("string")
 
 
 def latest_versions(decoded: DataFrame) -> DataFrame:
