@@ -13,7 +13,8 @@ JSON_NUMBER_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 def unquote(cell: Column) -> Column:
     """A cell wholly in double quotes stands for the text inside them."""
-    return F.regexp_replace(cell, r'^"(.*)"$', "$1")
+    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
+    return F.when(quoted, F.substring(cell, 2, F.length(cell) - 2)).otherwise(cell)
 
 
 def parse_integer(cell: Column, type_name: str = "int") -> Column:

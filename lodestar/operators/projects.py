@@ -47,32 +47,40 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshots(rows: DataFrame) -> DataFrame:
+def latest_snapshots(rows: DataFrame, complete_only: bool = True) -> DataFrame:
     """One row per projectid: the row with the largest (export_id, line_no).
 
-    Input and output carry export_id, line_no and the ten project columns.
+    Input and output carry export_id, line_no and the ten project columns. With
+    ``complete_only`` an incomplete row never counts: it gets no version, which the
+    aggregate skips, and projects with no complete row drop out after the
+    aggregate. Deciding completeness inside the aggregate keeps the filter from
+    being pushed into the parse below it, so each line is parsed once.
     """
     version = snapshot_version(F.col("export_id"), F.col("line_no"))
-    latest = [F.max_by(F.col(c), version).alias(c) for c in PROJECT_FEATURES + ["export_id", "line_no"]]
-    out = rows.groupBy(PROJECT_ID).agg(*latest)
+    if complete_only:
+        version = F.when(is_complete(), version)
+    staged = rows.select("*", version.alias("_version"))
+    latest = [F.max_by(F.col(c), F.col("_version")).alias(c) for c in PROJECT_FEATURES + ["export_id", "line_no"]]
+    out = staged.groupBy(PROJECT_ID).agg(*latest, F.max("_version").alias("_latest"))
+    if complete_only:
+        out = out.where(F.col("_latest").isNotNull() & F.col(PROJECT_ID).isNotNull())
     return out.select("export_id", "line_no", *PROJECT_COLUMNS)
 
 
 def merge_snapshots(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert a new export into the current-projects table keyed by projectid.
 
-    Both inputs carry export_id, line_no and the ten project columns; a row of
-    ``updates`` replaces the current row of its project when it is a later version.
-    Merging exports one at a time in export_id order, or all at once, gives the same
-    table. Pass only complete rows, so that an incomplete row never replaces a
-    complete one.
+    Both inputs carry export_id, line_no and the ten project columns; a complete
+    row of ``updates`` replaces the current row of its project when it is a later
+    version, and an incomplete row never replaces a complete one. Merging exports
+    one at a time in export_id order, or all at once, gives the same table.
     """
     return latest_snapshots(current.unionByName(updates))
 
 
 def current_projects(parsed: DataFrame) -> DataFrame:
     """One current row per project: its latest complete snapshot across all exports."""
-    return latest_snapshots(complete_rows(parsed)).select(*PROJECT_COLUMNS)
+    return latest_snapshots(parsed).select(*PROJECT_COLUMNS)
 
 
 def feature_coordinates(columns: list[str] = PROJECT_FEATURES) -> list[Column]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions.numbers import parse_decimal, parse_integer, unquote
+from lodestar.functions.plan import parse_once
 from lodestar.schemas import PROJECT_COLUMNS, PROJECT_SCHEMA, PROJECT_TYPES
 
 
@@ -41,16 +42,17 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     Output: export_id, line_no and the ten project columns.
     """
     data = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
-    cells = data.select("export_id", "line_no", F.split(F.col("line"), ",", -1).alias("_cells"))
-    parsed = [
-        _typed_cell(unquote(F.try_element_at(F.col("_cells"), F.lit(i + 1))), PROJECT_TYPES[name]).alias(name)
-        for i, name in enumerate(PROJECT_COLUMNS)
-    ]
-    return cells.select(
-        F.col("export_id").cast("bigint").alias("export_id"),
-        F.col("line_no").cast("int").alias("line_no"),
-        *parsed,
+    # Staged projections: each intermediate (the split line, each cell, each
+    # unquoted cell) is computed once per line and then reused.
+    keys = [F.col("export_id").cast("bigint").alias("export_id"), F.col("line_no").cast("int").alias("line_no")]
+    split = data.select(*keys, F.split(F.col("line"), ",", -1).alias("_cells"))
+    count = len(PROJECT_COLUMNS)
+    raw = split.select(
+        "export_id", "line_no", *[F.try_element_at(F.col("_cells"), F.lit(i + 1)).alias(f"_r{i}") for i in range(count)]
     )
+    text = raw.select("export_id", "line_no", *[unquote(F.col(f"_r{i}")).alias(f"_c{i}") for i in range(count)])
+    parsed = [_typed_cell(F.col(f"_c{i}"), PROJECT_TYPES[name]).alias(name) for i, name in enumerate(PROJECT_COLUMNS)]
+    return parse_once(text.select("export_id", "line_no", *parsed))
 
 
 def read_project_csv(spark: SparkSession, path: str) -> DataFrame:
