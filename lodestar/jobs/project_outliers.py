@@ -7,10 +7,11 @@ every project; fit k-means on the unscaled features; score each project's square
 distance to its nearest fitted centre against the global mean and sample standard
 deviation; write the projects with |z| beyond the threshold.
 
-Run with spark-submit::
+Run with spark-submit, shipping the package::
 
-    spark-submit -m lodestar.jobs.project_outliers --input exports.parquet \
-        --output report/ --quarantine rejected/ --k 6 --seed 1 --threshold 2.0
+    spark-submit --py-files lodestar.zip lodestar/jobs/project_outliers.py \
+        --input exports.parquet --output report/ --quarantine rejected/ \
+        --k 6 --seed 1 --threshold 2.0
 """
 
 import argparse

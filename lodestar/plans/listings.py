@@ -27,10 +27,16 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_listing_stream(spark, LISTINGS_TOPIC, path=table_path(tables_dir, "listing_messages"))
 
 
-def _fit_model(spark: SparkSession, tables_dir: str, folder: str):
-    """Fit the price model on the validated sale history once and save it under ``folder``."""
+def _fit_model(spark: SparkSession, tables_dir: str, folder: str | None = None):
+    """Fit the price model on the validated sale history once.
+
+    With ``folder`` the model is saved there and the scoring plan uses the saved
+    copy, as a separate scoring job would.
+    """
     history = read_house_table(spark, table_path(tables_dir, "house_history"))
-    model = fit_price_model(materialize(usable_houses(normalize_houses(history))))
+    model = fit_price_model(usable_houses(normalize_houses(history)))
+    if folder is None:
+        return model
     save_model(model, f"{folder}/model")
     return load_model(f"{folder}/model")
 
@@ -96,7 +102,7 @@ def approx_distinct_listings_per_feed(spark: SparkSession, tables_dir: str) -> D
 
 def score_listings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct decodable record of the table, priced by the model fitted on the history."""
-    model = _fit_model(spark, tables_dir, new_work_folder(spark, "listing-scores"))
+    model = _fit_model(spark, tables_dir)
     return predict_prices(L.decode_listings(_messages(spark, tables_dir)), model).select(*DECODED_OUTPUT, "prediction")
 
 
@@ -171,7 +177,7 @@ def hourly_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_price_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-feed count of priced listings and their mean predicted price."""
     base = new_work_folder(spark, "feed-prices")
-    model = _fit_model(spark, tables_dir, base)
+    model = _fit_model(spark, tables_dir)
     priced = S.priced_listings(S.decoded_stream(_topic_stream(spark, tables_dir)), model)
     summary = S.price_summary_by_feed(priced)
     await_query(write_changes(summary, f"{base}/changes", f"{base}/checkpoint"))
