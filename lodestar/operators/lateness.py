@@ -22,16 +22,24 @@ def earlier_max_timestamp(
     time_col: str = "timestamp",
     block: int = BLOCK_OFFSETS,
 ) -> DataFrame:
-    """Add ``earlier_max``: the greatest time among rows of the group with a smaller order value.
+    """Distinct rows with ``earlier_max``: the greatest time among rows of the group with a smaller order value.
 
-    Rows must be distinct in (group_cols, order_col). NULL when no earlier row exists.
+    Input rows may repeat (identical copies); the output has each distinct row
+    once. ``earlier_max`` is NULL when no earlier row exists.
+
+    One shuffle, by (group, block), feeds both the removal of copies and the
+    window over each block; block maxima come from a partial aggregate of the raw
+    rows (copies do not change a maximum), and the running maximum of earlier
+    blocks is a window over that small per-block table.
     """
-    blocked = records.withColumn("_block", F.floor(F.col(order_col) / F.lit(block)))
+    columns = [*group_cols, order_col, time_col]
+    blocked = records.select(*columns).withColumn("_block", F.floor(F.col(order_col) / F.lit(block)))
     per_block = blocked.groupBy(*group_cols, "_block").agg(F.max(time_col).alias("_block_max"))
     before = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select(*group_cols, "_block", F.max("_block_max").over(before).alias("_before"))
+    rows = blocked.repartition(*[F.col(c) for c in group_cols], F.col("_block")).distinct()
     inside = Window.partitionBy(*group_cols, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = blocked.withColumn("_inside", F.max(time_col).over(inside))
+    scanned = rows.withColumn("_inside", F.max(time_col).over(inside))
     joined = scanned.join(prefix, on=[*group_cols, "_block"], how="inner")
     return joined.withColumn("earlier_max", F.greatest("_inside", "_before")).drop("_block", "_inside", "_before")
 
@@ -39,7 +47,7 @@ def earlier_max_timestamp(
 def late_records(records: DataFrame, lag_seconds: int = 3600, block: int = BLOCK_OFFSETS) -> DataFrame:
     """Records more than ``lag_seconds`` older than the newest earlier record of their partition.
 
-    Input: distinct records with topic, partition, offset and timestamp. Output:
+    Input: records with topic, partition, offset and timestamp (copies allowed). Output:
     topic, partition, offset, timestamp and delay_seconds, the whole seconds
     (rounded down) between that newest earlier timestamp and the record's own.
     """

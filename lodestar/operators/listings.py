@@ -93,11 +93,15 @@ def decode_fields(messages: DataFrame) -> DataFrame:
 
 
 def dedupe_records(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); redelivered copies are identical.
+    """One row per (topic, partition, offset).
 
-    The aggregate behind dropDuplicates combines copies map-side before the shuffle.
+    Redelivered copies of a record are identical in every column, so dropping
+    duplicate rows is the same as keeping one row per record key. Grouping on all
+    columns runs as a hash aggregate that also combines copies map-side before the
+    shuffle (keeping "one row per key" with differing other columns would need a
+    sort-based aggregate).
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.distinct()
 
 
 def decoded_listings(decoded: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def latest_versions(decoded: DataFrame) -> DataFrame:
     runs with map-side partial aggregation, so a hot listing costs one row per task.
     """
     accepted = decoded.where(F.col("field").isNull() & F.col(LISTING_ID).isNotNull())
-    records = accepted.select(LISTING_ID, *MESSAGE_KEY, "timestamp").dropDuplicates(MESSAGE_KEY)
+    records = dedupe_records(accepted.select(LISTING_ID, *MESSAGE_KEY, "timestamp"))
     order = F.struct("timestamp", "partition", "offset")
     newest = F.max_by(F.struct("topic", "partition", "offset", "timestamp"), order)
     out = records.groupBy(LISTING_ID).agg(newest.alias("_newest"), F.count(F.lit(1)).alias("versions"))

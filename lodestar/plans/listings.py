@@ -83,8 +83,7 @@ def latest_listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_listing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records more than an hour older than the newest earlier record of their partition."""
-    records = L.dedupe_records(_messages(spark, tables_dir).select(*MESSAGE_KEY, "timestamp"))
-    return late_records(records)
+    return late_records(_messages(spark, tables_dir).select(*MESSAGE_KEY, "timestamp"))
 
 
 def approx_distinct_listings_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
