@@ -70,6 +70,17 @@ def decode_listings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.require_decodable(decoded).select(*DECODED_OUTPUT)
 
 
+def listing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine table: distinct undecodable records with feed, time, raw value and failing field.
+
+    The same rows the streaming job sets aside, so they can be inspected, fixed at
+    the source and replayed.
+    """
+    decoded = L.decode_fields(_messages(spark, tables_dir)).withColumn("feed", L.feed_name())
+    failed = decoded.where(F.col("field").isNotNull())
+    return L.dedupe_records(failed.select(*MESSAGE_KEY, "timestamp", "feed", "value", "field"))
+
+
 def listing_errors_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct failing records per first failing field."""
     failed = check_listing_messages(spark, tables_dir)

@@ -158,3 +158,12 @@ def test_late_records_match_a_whole_partition_scan(spark):
     )
     assert got == sorted(tuple(r) for r in expected.collect())
     assert len(got) > 10
+
+
+def test_quarantine_rows_match_the_validation_report(spark, data_root):
+    from lodestar.plans import listings as plans
+
+    tables = f"{data_root}/odd"
+    quarantine = plans.listing_quarantine(spark, tables)
+    report = plans.check_listing_messages(spark, tables)
+    assert sorted(quarantine.select("topic", "partition", "offset", "field").collect()) == sorted(report.collect())
