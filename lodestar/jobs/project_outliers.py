@@ -18,7 +18,6 @@ import argparse
 
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodestar.operators import outliers as O
 from lodestar.operators.clustering import fit_kmeans

@@ -7,7 +7,7 @@ from lodestar.operators import listings as L
 from lodestar.operators import outliers as O
 from lodestar.operators.houses import house_features, normalize_houses, usable_houses
 from lodestar.operators.lateness import late_records
-from lodestar.operators.pricing import fit_price_model, load_model, predict_prices, save_model
+from lodestar.operators.pricing import fit_price_model, predict_prices
 from lodestar.schemas import HOUSE_FEATURES, LISTINGS_TOPIC, MESSAGE_KEY
 from lodestar.sources.house_history import read_house_table
 from lodestar.sources.listing_messages import read_listing_stream, read_listing_table
@@ -27,18 +27,10 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_listing_stream(spark, LISTINGS_TOPIC, path=table_path(tables_dir, "listing_messages"))
 
 
-def _fit_model(spark: SparkSession, tables_dir: str, folder: str | None = None):
-    """Fit the price model on the validated sale history once.
-
-    With ``folder`` the model is saved there and the scoring plan uses the saved
-    copy, as a separate scoring job would.
-    """
+def _fit_model(spark: SparkSession, tables_dir: str):
+    """Fit the price model once on the validated sale history (rejected rows left out)."""
     history = read_house_table(spark, table_path(tables_dir, "house_history"))
-    model = fit_price_model(usable_houses(normalize_houses(history)))
-    if folder is None:
-        return model
-    save_model(model, f"{folder}/model")
-    return load_model(f"{folder}/model")
+    return fit_price_model(usable_houses(normalize_houses(history)))
 
 
 # Batch queries over the message table.
@@ -154,7 +146,7 @@ def stream_price_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine folder with their raw value and failing field.
     """
     base = new_work_folder(spark, "price-stream")
-    model = _fit_model(spark, tables_dir, base)
+    model = _fit_model(spark, tables_dir)
     decoded = S.decoded_stream(_topic_stream(spark, tables_dir))
     priced = S.priced_listings(decoded, model).select(*DECODED_OUTPUT, "prediction")
     predictions = append_to_files(priced, f"{base}/predictions", f"{base}/checkpoints/predictions")
