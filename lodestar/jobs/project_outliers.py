@@ -20,8 +20,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.operators import outliers as O
-from lodestar.operators.clustering import fit_kmeans
-from lodestar.operators.projects import current_projects, feature_coordinates, rejected_rows
+from lodestar.operators.projects import current_projects, rejected_rows
 from lodestar.schemas import PROJECT_FEATURES, PROJECT_ID
 from lodestar.sinks.reports import write_quarantine, write_report
 from lodestar.sources.project_exports import parse_export_lines, read_export_lines
@@ -34,8 +33,7 @@ def project_outlier_report(current: DataFrame, k: int = 6, seed: int = 1, thresh
     ``current`` should be materialized: it feeds the fit, the statistics pass and
     the report pass.
     """
-    centres = fit_kmeans(current.select(*feature_coordinates()), PROJECT_FEATURES, k=k, seed=seed)
-    return O.outlier_report(current, PROJECT_ID, feature_coordinates(), centres, threshold)
+    return O.detect_outliers(current, PROJECT_ID, PROJECT_FEATURES, k=k, seed=seed, threshold=threshold)
 
 
 def run(

@@ -149,3 +149,26 @@ def outlier_report(
 def report(kept: DataFrame, id_col: str, point: Sequence[Column], centres: Centres) -> DataFrame:
     """Shape scored rows into the report, rendering features and centre as text."""
     return kept.select(*report_columns(id_col, point, literal_centres(centres)))
+
+
+def detect_outliers(
+    df: DataFrame,
+    id_col: str,
+    feature_cols: Sequence[str],
+    k: int = 6,
+    seed: int = 1,
+    threshold: float = 2.0,
+) -> DataFrame:
+    """Rows unusually far from (or close to) their k-means cluster centre.
+
+    Fits k-means on the unscaled feature columns, then reports every row whose
+    squared distance to its nearest centre has |z| > threshold against the global
+    mean and sample standard deviation of the distances. ``df`` is read by the fit,
+    the statistics pass and the report pass; materialize it first when it is
+    expensive to compute.
+    """
+    from lodestar.operators.clustering import fit_kmeans
+
+    point = [F.col(c).cast("double") for c in feature_cols]
+    centres = fit_kmeans(df.select(*point), list(feature_cols), k=k, seed=seed)
+    return outlier_report(df, id_col, point, centres, threshold)

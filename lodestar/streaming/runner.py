@@ -41,6 +41,30 @@ def append_to_files(
     return writer.start(target)
 
 
+def start_sink(
+    stream: DataFrame,
+    sink_format: str = "console",
+    checkpoint: str | None = None,
+    target: str | None = None,
+    output_mode: str = "append",
+    processing_time: str | None = None,
+    **options: str,
+) -> StreamingQuery:
+    """Start a stream into any sink (console, parquet, json, kafka, ...) with its options.
+
+    File and Kafka sinks need a checkpoint for exactly-once delivery; the console
+    sink is for watching a stream by hand.
+    """
+    writer = stream.writeStream.format(sink_format).outputMode(output_mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start(target) if target else writer.start()
+
+
 def write_changes(
     aggregated: DataFrame,
     target: str,

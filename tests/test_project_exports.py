@@ -99,3 +99,24 @@ def test_merging_exports_one_at_a_time_equals_all_at_once(spark):
         table = merge_snapshots(table, parsed.where(f"export_id = {e}"))
     stepwise = table.select(*PROJECT_COLUMNS).collect()
     assert sorted(all_at_once) == sorted(stepwise)
+
+
+def test_project_csv_files_bind_by_position(spark, tmp_path):
+    from lodestar.sources.project_exports import read_project_csv
+
+    text = "\n".join(
+        [
+            "taskcount,teamcount,whatever",  # header names are never compared
+            "1,0,0.5,10,5,2.5E+06,100,100,2,3",
+            "2,1,0.5,7.0,x,1,1,1,1,1",
+            "3",
+            "4,1,0.5,10,5,1,1,1,1,1,extra",
+        ]
+    )
+    (tmp_path / "export.csv").write_text(text + "\n")
+    rows = {r.projectid: r for r in read_project_csv(spark, str(tmp_path / "export.csv")).collect()}
+    assert set(rows) == {1, 2, 3, 4}
+    assert rows[1].labor_estimated == 2500000.0 and rows[1].taskcount == 3
+    assert rows[2].project_duration_days is None and rows[2].days_elapsed is None
+    assert rows[3].project_status is None
+    assert rows[4].taskcount == 1
