@@ -9,6 +9,7 @@ from lodestar.operators.houses import house_features, normalize_houses, usable_h
 from lodestar.operators.lateness import late_records
 from lodestar.operators.pricing import fit_price_model, predict_prices
 from lodestar.schemas import HOUSE_FEATURES, LISTINGS_TOPIC, MESSAGE_KEY
+from lodestar.sinks.reports import write_quarantine
 from lodestar.sources.house_history import read_house_table
 from lodestar.sources.listing_messages import read_listing_stream, read_listing_table
 from lodestar.streaming import listing_streams as S
@@ -52,8 +53,14 @@ def decode_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_listing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct records that fail to decode, with the first failing field."""
-    return L.check_listing_messages(_messages(spark, tables_dir))
+    """Distinct records that fail to decode, with the first failing field.
+
+    The failing records are written with their raw value to a quarantine table
+    under the shared folder; the report is read back from it.
+    """
+    target = new_work_folder(spark, "listing-quarantine")
+    write_quarantine(listing_quarantine(spark, tables_dir), target)
+    return spark.read.parquet(target).select(*MESSAGE_KEY, "field")
 
 
 def decode_listings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ from lodestar.operators.projects import (
     current_projects as latest_projects,
     feature_coordinates,
     is_complete,
+    latest_snapshots,
     project_features as assemble_features,
     rejected_rows,
 )
-from lodestar.schemas import PROJECT_FEATURES, PROJECT_ID
+from lodestar.schemas import PROJECT_COLUMNS, PROJECT_FEATURES, PROJECT_ID
+from lodestar.sinks.reports import write_quarantine, write_table
 from lodestar.sources.project_exports import parse_export_lines, read_export_lines
-from lodestar.workspace import materialize, new_work_folder, table_path
+from lodestar.workspace import new_work_folder, table_path
 
 CENTRE_COUNT = 6
 THRESHOLD = 2.0
@@ -34,13 +36,31 @@ def read_project_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_project_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of parsed lines that do not yield a complete project, with the first NULL field."""
-    return rejected_rows(read_project_exports(spark, tables_dir))
+    """Parsed lines that do not yield a complete project, with the first NULL field.
+
+    The rows are written to a quarantine table under the shared folder and read back.
+    """
+    target = new_work_folder(spark, "rejected-project-lines")
+    write_quarantine(rejected_rows(read_project_exports(spark, tables_dir)), target)
+    return spark.read.parquet(target)
+
+
+def current_project_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-projects table: every export merged in, one row per projectid.
+
+    The table keeps each row's version (export_id, line_no), so later exports can
+    be merged into it with ``merge_snapshots``. It is written under the shared
+    folder and read back, so the queries built on it read it instead of
+    re-parsing the exports.
+    """
+    target = new_work_folder(spark, "current-projects")
+    write_table(latest_snapshots(read_project_exports(spark, tables_dir)), target)
+    return spark.read.parquet(target)
 
 
 def current_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest complete snapshot of every project across all exports."""
-    return latest_projects(read_project_exports(spark, tables_dir))
+    return current_project_table(spark, tables_dir).select(*PROJECT_COLUMNS)
 
 
 def project_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +76,7 @@ def feature_vector_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_project_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means centres (k=6, seed 1) of the current projects' unscaled features."""
-    current = materialize(current_projects(spark, tables_dir))
+    current = current_projects(spark, tables_dir)
     centres = fit_kmeans(current.select(*[F.col(c).cast("double") for c in PROJECT_FEATURES]), PROJECT_FEATURES)
     rows = [(j, c) for j, c in enumerate(centres)]
     return spark.createDataFrame(rows, "cluster INT, center ARRAY<DOUBLE>")
@@ -68,7 +88,7 @@ def _fixed_assignment(spark: SparkSession, tables_dir: str):
     The centres are the features of the six current projects with the lowest ids.
     Returns the assigned frame, its point columns and the centre coordinates.
     """
-    current = materialize(current_projects(spark, tables_dir))
+    current = current_projects(spark, tables_dir)
     centres = O.lowest_id_centres(assemble_features(current), PROJECT_ID, CENTRE_COUNT)
     point = feature_coordinates()
     return O.assign_nearest(current, point, centres), point, centres

@@ -26,6 +26,11 @@ def write_report_to_table(
     )
 
 
+def write_table(df: DataFrame, target: str) -> None:
+    """Write a table as a Parquet folder, replacing an earlier version."""
+    df.write.mode("overwrite").parquet(target)
+
+
 def write_quarantine(rejected: DataFrame, target: str) -> None:
     """Write set-aside rows (with the reason they were rejected) as a Parquet folder."""
     rejected.write.mode("overwrite").parquet(target)
