@@ -27,7 +27,11 @@ def test_no_python_evaluation(spark, data_root, query):
 
 
 def test_current_projects_aggregate_is_hash_based_with_partial_step(spark, data_root):
-    text = plan_text(projects.current_projects(spark, f"{data_root}/sf0.001"))
+    from lodestar.operators.projects import current_projects
+    from lodestar.sources.project_exports import parse_export_lines
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/project_export_lines.parquet")
+    text = plan_text(current_projects(parse_export_lines(lines)))
     assert "SortAggregate" not in text
     assert "partial_max_by" in text
 
