@@ -49,7 +49,7 @@ def run(
     parsed = parse_export_lines(read_export_lines(spark, input_path))
     if quarantine_path:
         write_quarantine(rejected_rows(parsed), quarantine_path)
-    current = materialize(current_projects(parsed))
+    current = materialize(current_projects(parsed), "current-projects")
     report = project_outlier_report(current, k=k, seed=seed, threshold=threshold)
     write_report(report, output_path)
     return spark.read.parquet(output_path)

@@ -41,15 +41,18 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared folder and continue from it.
 
     Used where a result feeds several passes (a model fit, a statistics pass and the
     main pass): it is computed once, and its lineage is cut, so a lost executor costs
-    a re-read of the checkpoint rather than a recomputation from the raw input.
+    a re-read of the table rather than a recomputation from the raw input. (A
+    reliable RDD checkpoint would compute the plan twice unless it were also cached.)
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    target = new_work_folder(spark, purpose)
+    df.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def local_file_parts(path: str) -> tuple[str, str] | None:
