@@ -19,7 +19,7 @@ from lodestar.operators.projects import (
 )
 from lodestar.schemas import PROJECT_COLUMNS, PROJECT_FEATURES, PROJECT_ID
 from lodestar.sinks.reports import write_quarantine, write_table
-from lodestar.sources.project_exports import parse_export_lines, read_export_lines
+from lodestar.sources.project_exports import is_data_line, parse_export_lines, read_export_lines
 from lodestar.workspace import new_work_folder, table_path
 
 CENTRE_COUNT = 6
@@ -240,18 +240,20 @@ def zscore_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: lines, parsed, complete and rejected rows, verbatim repeated lines.
 
-    A repeated line is a data line (line_no above 1) equal byte for byte to the line
-    before it. Line numbers of a file are contiguous, so the previous line is found
-    by an equi-join on (export_id, line_no - 1), which spreads even one huge export
+    Counts come from one pass over the lines with conditional counts. A repeated
+    line is a data line (line_no above 1) equal byte for byte to the line before
+    it; line numbers of a file are contiguous, so the previous line is found by an
+    equi-join on (export_id, line_no - 1), which spreads even one huge export
     evenly over tasks.
     """
     lines = _lines(spark, tables_dir)
-    parsed = parse_export_lines(lines)
-    per_line = lines.groupBy("export_id").agg(
-        F.min("exported_at").alias("exported_at"), F.count(F.lit(1)).alias("lines")
-    )
-    per_row = parsed.groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("parsed"), F.count_if(is_complete()).alias("complete")
+    parsed = parse_export_lines(lines, keep=("exported_at", "line"), data_only=False)
+    data = is_data_line()
+    counts = parsed.groupBy("export_id").agg(
+        F.min("exported_at").alias("exported_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(data).alias("parsed"),
+        F.count_if(data & is_complete()).alias("complete"),
     )
     current = lines.where(F.col("line_no") > 1).select("export_id", "line_no", "line")
     previous = lines.select(
@@ -263,14 +265,14 @@ def export_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("export_id")
         .agg(F.count(F.lit(1)).alias("repeated"))
     )
-    summary = per_line.join(per_row, "export_id", "left").join(repeats, "export_id", "left")
+    summary = counts.join(repeats, "export_id", "left")
     return summary.select(
         F.col("export_id").cast("bigint"),
         "exported_at",
         "lines",
-        F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),
-        F.coalesce("complete", F.lit(0)).cast("bigint").alias("complete"),
-        (F.coalesce("parsed", F.lit(0)) - F.coalesce("complete", F.lit(0))).cast("bigint").alias("rejected"),
+        "parsed",
+        "complete",
+        (F.col("parsed") - F.col("complete")).alias("rejected"),
         F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated"),
     )
 

@@ -6,7 +6,7 @@ parsed row keeps its file and line; ``parse_export_lines`` turns that table into
 typed project rows. ``read_project_csv`` reads export files directly.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,12 @@ def _typed_cell(cell, data_type: T.DataType):
     return parse_decimal(cell)
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def is_data_line() -> Column:
+    """True for the lines that hold a project: not a header (line 0) and not empty."""
+    return (F.col("line_no") > 0) & (F.col("line") != "")
+
+
+def parse_export_lines(lines: DataFrame, keep: tuple[str, ...] = (), data_only: bool = True) -> DataFrame:
     """Parse export lines into project rows with the fixed ten-column schema.
 
     Line 0 of each export is its header and is skipped whatever its names; empty
@@ -39,20 +44,23 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     notation; any other cell (empty, n/a, NULL, -, 365.0 in an integer column) is
     NULL. Values are never rescaled. Repeated lines give repeated rows.
 
-    Output: export_id, line_no and the ten project columns.
+    Output: export_id, line_no, the columns named in ``keep`` and the ten project
+    columns. With ``data_only=False`` header and empty lines are kept too (their
+    parsed columns mean nothing), for summaries over all lines.
     """
-    data = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    data = lines.where(is_data_line()) if data_only else lines
     # Staged projections: each intermediate (the split line, each cell, each
     # unquoted cell) is computed once per line and then reused.
     keys = [F.col("export_id").cast("bigint").alias("export_id"), F.col("line_no").cast("int").alias("line_no")]
-    split = data.select(*keys, F.split(F.col("line"), ",", -1).alias("_cells"))
+    carried = ["export_id", "line_no", *keep]
+    split = data.select(*keys, *keep, F.split(F.col("line"), ",", -1).alias("_cells"))
     count = len(PROJECT_COLUMNS)
     raw = split.select(
-        "export_id", "line_no", *[F.try_element_at(F.col("_cells"), F.lit(i + 1)).alias(f"_r{i}") for i in range(count)]
+        *carried, *[F.try_element_at(F.col("_cells"), F.lit(i + 1)).alias(f"_r{i}") for i in range(count)]
     )
-    text = raw.select("export_id", "line_no", *[unquote(F.col(f"_r{i}")).alias(f"_c{i}") for i in range(count)])
+    text = raw.select(*carried, *[unquote(F.col(f"_r{i}")).alias(f"_c{i}") for i in range(count)])
     parsed = [_typed_cell(F.col(f"_c{i}"), PROJECT_TYPES[name]).alias(name) for i, name in enumerate(PROJECT_COLUMNS)]
-    return parse_once(text.select("export_id", "line_no", *parsed))
+    return parse_once(text.select(*carried, *parsed))
 
 
 def read_project_csv(spark: SparkSession, path: str) -> DataFrame:
