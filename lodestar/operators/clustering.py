@@ -35,13 +35,17 @@ def fit_kmeans(
     max_iter: int = 20,
     tol: float = 1e-4,
     init_steps: int = 2,
+    layout: tuple[str, int] | None = None,
 ) -> list[list[float]]:
     """Fit k-means (k-means|| start, Euclidean distance) and return the centres.
 
     Fewer than k centres come back when the data has fewer than k distinct points.
     The assembled input is persisted for the iterations and released afterwards.
+    ``layout`` = (key column, partitions) fixes the data layout first (see
+    ``stable_layout``), so that fits of the same rows agree however they were read.
     """
-    data = assemble(df.select(*columns), columns, "features").select("features")
+    source = stable_layout(df, *layout) if layout else df
+    data = assemble(source.select(*columns), columns, "features").select("features")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(

@@ -158,6 +158,7 @@ def detect_outliers(
     k: int = 6,
     seed: int = 1,
     threshold: float = 2.0,
+    layout_partitions: int | None = None,
 ) -> DataFrame:
     """Rows unusually far from (or close to) their k-means cluster centre.
 
@@ -165,10 +166,14 @@ def detect_outliers(
     squared distance to its nearest centre has |z| > threshold against the global
     mean and sample standard deviation of the distances. ``df`` is read by the fit,
     the statistics pass and the report pass; materialize it first when it is
-    expensive to compute.
+    expensive to compute. With ``layout_partitions`` the fit reads the rows
+    hash-partitioned by id into that many sorted partitions, which makes repeated
+    runs over the same rows fit the same centres.
     """
     from lodestar.operators.clustering import fit_kmeans
 
-    point = [F.col(c).cast("double") for c in feature_cols]
-    centres = fit_kmeans(df.select(*point), list(feature_cols), k=k, seed=seed)
+    point = [F.col(c).cast("double").alias(c) for c in feature_cols]
+    layout = (id_col, layout_partitions) if layout_partitions else None
+    source = df.select(F.col(id_col), *point) if layout else df.select(*point)
+    centres = fit_kmeans(source, list(feature_cols), k=k, seed=seed, layout=layout)
     return outlier_report(df, id_col, point, centres, threshold)

@@ -50,3 +50,12 @@ def test_forest_prediction_is_mean_of_trees(spark, data_root):
     for row in sample:
         mean = sum(t.predict(row.features) for t in forest.trees) / len(forest.trees)
         assert abs(forest.predict(row.features) - mean) <= 1e-6 * max(1.0, abs(mean))
+
+
+def test_stable_layout_makes_fits_repeatable(spark):
+    from lodestar.operators.clustering import fit_kmeans
+
+    df = blobs(spark)
+    a = fit_kmeans(df.repartition(3), ["x", "y"], k=3, seed=1, layout=("id", 4))
+    b = fit_kmeans(df.repartition(7).orderBy(F.rand(3)), ["x", "y"], k=3, seed=1, layout=("id", 4))
+    assert a == b
