@@ -172,8 +172,9 @@ def detect_outliers(
     """
     from lodestar.operators.clustering import fit_kmeans
 
-    point = [F.col(c).cast("double").alias(c) for c in feature_cols]
+    point = [F.col(c).cast("double") for c in feature_cols]
+    named = [p.alias(c) for p, c in zip(point, feature_cols)]
     layout = (id_col, layout_partitions) if layout_partitions else None
-    source = df.select(F.col(id_col), *point) if layout else df.select(*point)
+    source = df.select(F.col(id_col), *named) if layout else df.select(*named)
     centres = fit_kmeans(source, list(feature_cols), k=k, seed=seed, layout=layout)
     return outlier_report(df, id_col, point, centres, threshold)
