@@ -20,7 +20,7 @@ from lodestar.operators.projects import (
 from lodestar.schemas import PROJECT_COLUMNS, PROJECT_FEATURES, PROJECT_ID
 from lodestar.sinks.reports import write_quarantine, write_table
 from lodestar.sources.project_exports import is_data_line, parse_export_lines, read_export_lines
-from lodestar.workspace import new_work_folder, table_path
+from lodestar.workspace import materialize, new_work_folder, table_path
 
 CENTRE_COUNT = 6
 THRESHOLD = 2.0
@@ -205,13 +205,14 @@ def project_outliers_each_export(spark: SparkSession, tables_dir: str) -> DataFr
     """Fixed-centre outlier test run separately within each export file.
 
     Every complete parsed row counts on its own (repeats included); statistics are
-    per export_id.
+    per export_id. The rows' distances are written once as a narrow table, which
+    both the per-export statistics and the scoring pass read.
     """
     parsed = read_project_exports(spark, tables_dir)
-    current = latest_projects(parsed)
-    centres = O.lowest_id_centres(assemble_features(current), PROJECT_ID, CENTRE_COUNT)
+    centres = O.lowest_id_centres(assemble_features(latest_projects(parsed)), PROJECT_ID, CENTRE_COUNT)
     assigned = O.assign_nearest(complete_rows(parsed), feature_coordinates(), centres)
-    scored = O.grouped_zscores(assigned, ["export_id"])
+    distances = materialize(assigned.select("export_id", "line_no", PROJECT_ID, "distance"), "export-distances")
+    scored = O.grouped_zscores(distances, ["export_id"])
     return O.keep_outliers(scored, THRESHOLD).select("export_id", "line_no", PROJECT_ID, "distance", "zscore")
 
 
