@@ -46,9 +46,9 @@ def run(
     model = fit_price_model(usable_houses(normalized))
     save_model(model, f"{output}/model")
 
-    def decoded():
+    def decoded(with_payload: bool = False):
         records = read_listing_stream(spark, topic, bootstrap_servers=bootstrap_servers, path=records_path)
-        return S.decoded_stream(records)
+        return S.decoded_stream(records, with_payload=with_payload)
 
     available_now = trigger is None
     priced = S.priced_listings(decoded(), model).select(*MESSAGE_KEY, *DECODED_COLUMNS, "feed", "prediction")
@@ -56,7 +56,7 @@ def run(
         priced, f"{output}/predictions", f"{output}/checkpoints/predictions", available_now, trigger, name="listing_prices"
     )
     quarantine = append_to_files(
-        S.quarantined_listings(decoded()),
+        S.quarantined_listings(decoded(with_payload=True)),
         f"{output}/quarantine",
         f"{output}/checkpoints/quarantine",
         available_now,

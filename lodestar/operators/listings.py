@@ -45,7 +45,6 @@ _JSON_OPTIONS = {
 }
 
 DECODED_COLUMNS = HOUSE_FEATURES + [HOUSE_LABEL]
-CHECK_ORDER = [PAYLOAD] + HOUSE_FEATURES + [HOUSE_LABEL]
 
 
 def message_text(messages: DataFrame) -> DataFrame:

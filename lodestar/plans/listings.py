@@ -158,7 +158,7 @@ def stream_price_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     priced = S.priced_listings(decoded, model).select(*DECODED_OUTPUT, "prediction")
     predictions = append_to_files(priced, f"{base}/predictions", f"{base}/checkpoints/predictions")
     quarantine = append_to_files(
-        S.quarantined_listings(S.decoded_stream(_topic_stream(spark, tables_dir))),
+        S.quarantined_listings(S.decoded_stream(_topic_stream(spark, tables_dir), with_payload=True)),
         f"{base}/quarantine",
         f"{base}/checkpoints/quarantine",
     )

@@ -27,14 +27,16 @@ def distinct_records(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return records.withWatermark("timestamp", lateness).dropDuplicates([*MESSAGE_KEY, "timestamp"])
 
 
-def decoded_stream(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def decoded_stream(records: DataFrame, lateness: str = LATENESS, with_payload: bool = False) -> DataFrame:
     """Distinct records of a stream with their decoded columns, feed and ``field``.
 
     ``field`` is NULL for records that decode and names the first failing field
-    otherwise.
+    otherwise. The raw payload is kept only ``with_payload`` (for a quarantine):
+    payloads can run to kilobytes, and the deduplication shuffles what it keeps.
     """
     decoded = decode_fields(records).withColumn("feed", feed_name())
-    keep = [*MESSAGE_KEY, "timestamp", "feed", "value", *DECODED_COLUMNS, "listingId", "field"]
+    payload = ["value"] if with_payload else []
+    keep = [*MESSAGE_KEY, "timestamp", "feed", *payload, *DECODED_COLUMNS, "listingId", "field"]
     return distinct_records(decoded.select(*keep), lateness)
 
 

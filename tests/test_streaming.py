@@ -108,6 +108,7 @@ def test_quarantine_keeps_raw_value_and_field(spark, tmp_path, record_folder):
     for i, part in enumerate(batches()):
         add(i, part)
     out = str(tmp_path / "quarantine")
-    await_query(append_to_files(S.quarantined_listings(S.decoded_stream(stream(spark, folder))), out, str(tmp_path / "c")))
+    quarantine = S.quarantined_listings(S.decoded_stream(stream(spark, folder), with_payload=True))
+    await_query(append_to_files(quarantine, out, str(tmp_path / "c")))
     got = {(r.offset, r.field, r.value) for r in spark.read.parquet(out).collect()}
     assert got == {(20, "value", b"<html>oops</html>"), (30, "houseAge", listing(30, houseAge=[1]))}
