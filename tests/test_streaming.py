@@ -112,3 +112,12 @@ def test_quarantine_keeps_raw_value_and_field(spark, tmp_path, record_folder):
     await_query(append_to_files(quarantine, out, str(tmp_path / "c")))
     got = {(r.offset, r.field, r.value) for r in spark.read.parquet(out).collect()}
     assert got == {(20, "value", b"<html>oops</html>"), (30, "houseAge", listing(30, houseAge=[1]))}
+
+
+def test_stream_prices_equal_batch_prices(spark, data_root, same_rows):
+    from lodestar.plans import listings as plans
+
+    tables = f"{data_root}/sf0.001"
+    streamed = plans.stream_price_predictions(spark, tables).collect()
+    batch = plans.score_listings_batch(spark, tables).where(F.col("topic") == LISTINGS_TOPIC).collect()
+    same_rows(streamed, batch)
