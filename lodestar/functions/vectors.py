@@ -17,11 +17,6 @@ def _col(x: Column | float) -> Column:
     return x if isinstance(x, Column) else F.lit(float(x))
 
 
-def array_coordinates(features: Column, size: int) -> list[Column]:
-    """The first ``size`` elements of an array column, as separate columns."""
-    return [features.getItem(i) for i in range(size)]
-
-
 def squared_distance(point: Coordinates, centre: Coordinates) -> Column:
     """Squared Euclidean distance: the sum of (x_i - c_i)^2, with no square root."""
     if len(point) != len(centre):
@@ -33,25 +28,6 @@ def squared_distance(point: Coordinates, centre: Coordinates) -> Column:
     return total
 
 
-def nearest_centre(point: Coordinates, centres: Sequence[Coordinates]) -> tuple[Column, Column]:
-    """Index of the nearest centre and the squared distance to it.
-
-    Ties go to the lower index. A centre whose coordinates are NULL (for example a
-    missing entry of a centre array) is never chosen.
-    """
-    if not centres:
-        raise ValueError("at least one centre is needed")
-    distances = [squared_distance(point, c) for c in centres]
-    if len(distances) == 1:
-        best = distances[0]
-    else:
-        best = F.least(*distances)
-    index = None
-    for j, d in enumerate(distances):
-        index = F.when(d == best, F.lit(j)) if index is None else index.when(d == best, F.lit(j))
-    return index, best
-
-
 def vector_text(values: Sequence[Column], force_dense: bool = False) -> Column:
     """Text of a numeric vector, as a report shows it.
 

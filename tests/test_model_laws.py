@@ -10,7 +10,6 @@ from lodestar.operators import outliers as O
 from lodestar.operators.clustering import assemble
 from lodestar.operators.houses import normalize_houses, usable_houses
 from lodestar.operators.pricing import fit_price_model
-from lodestar.schemas import HOUSE_FEATURES
 from lodestar.sources.house_history import read_house_table
 
 
