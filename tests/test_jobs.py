@@ -31,3 +31,24 @@ def test_price_stream_job_prices_and_quarantines(spark, data_root, tmp_path):
     assert priced.count() > 0 and failed.count() > 0
     keys = priced.select("topic", "partition", "offset")
     assert keys.count() == keys.distinct().count()
+
+
+def test_upserting_exports_one_by_one_equals_one_pass(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lodestar.jobs import upsert_projects
+    from lodestar.plans import projects
+
+    tables = f"{data_root}/sf0.01"
+    lines = spark.read.parquet(f"{tables}/project_export_lines.parquet")
+    exports = sorted(r.export_id for r in lines.select("export_id").distinct().collect())
+    assert len(exports) > 1
+    current = None
+    for i, export_id in enumerate(exports):
+        part = str(tmp_path / f"exports-{i}")
+        lines.where(F.col("export_id") == export_id).write.parquet(part)
+        out = str(tmp_path / f"current-{i}")
+        upsert_projects.run(spark, part, out, current)
+        current = out
+    stepwise = spark.read.parquet(current).select(*projects.PROJECT_COLUMNS).collect()
+    assert sorted(stepwise) == sorted(projects.current_projects(spark, tables).collect())
