@@ -48,6 +48,8 @@ def fit_kmeans(
     data = assemble(source.select(*columns), columns, "features").select("features")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if data.isEmpty():
+            return []
         model = KMeans(
             k=k,
             seed=seed,

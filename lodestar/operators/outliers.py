@@ -24,6 +24,8 @@ Centres = Sequence[Sequence[float]]
 
 def literal_centres(centres: Centres) -> Column:
     """Centres held on the driver as an array literal, for indexing by cluster."""
+    if not centres:
+        return F.lit(None).cast("array<array<double>>")
     return F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
 
 
@@ -50,7 +52,8 @@ def assign_nearest(
     is plain arithmetic that whole-stage code generation compiles.
     """
     if not centres:
-        raise ValueError("at least one centre is needed")
+        # No centres (no input rows to take them from): nothing is assigned.
+        return df.withColumn(cluster_col, F.lit(None).cast("int")).withColumn(distance_col, F.lit(None).cast("double"))
     dist_names = [f"_d{j}" for j in range(len(centres))]
     dists = [squared_distance(list(point), list(c)).alias(n) for c, n in zip(centres, dist_names)]
     staged = df.select("*", *dists)

@@ -77,3 +77,17 @@ def test_grouped_zscores_use_group_statistics(spark):
     df = spark.createDataFrame(rows, "id INT, g STRING, distance DOUBLE")
     kept = O.keep_outliers(O.grouped_zscores(df, ["g"]), 2.0).collect()
     assert [(r.id, round(r.zscore, 6)) for r in kept] == [(6, 2.041241)]
+
+
+def test_empty_input_gives_empty_reports(spark, tmp_path):
+    from lodestar.plans import projects
+
+    folder = tmp_path / "tables"
+    # An export with a header and nothing else.
+    spark.createDataFrame(
+        [(1, None, 0, "projectid,project_status")], "export_id BIGINT, exported_at TIMESTAMP, line_no INT, line STRING"
+    ).write.parquet(str(folder / "project_export_lines.parquet"))
+    tables = str(folder)
+    assert projects.project_outliers_fixed_centres(spark, tables).count() == 0
+    assert projects.detect_project_outliers(spark, tables).count() == 0
+    assert projects.distance_stats(spark, tables).first().n == 0
