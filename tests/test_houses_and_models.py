@@ -12,6 +12,7 @@ from lodestar.plans import houses, projects
 from lodestar.schemas import HOUSE_COLUMNS, HOUSE_FEATURES
 from lodestar.sources.house_history import read_history_csv, write_history_csv
 
+# Sale rows built in these tests are made up for the tests.
 HISTORY = "sale_id BIGINT, " + ", ".join(f"{c} DOUBLE" for c in HOUSE_FEATURES) + ", price INT"
 
 

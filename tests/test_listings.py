@@ -49,6 +49,7 @@ def decode_one(spark, value):
     return row
 
 
+# Payloads below are made up for the test; many are malformed on purpose.
 CASES = [
     (message(), None, {"price": 0.0, "houseAge": 23, "numberOfRooms": 6}),
     (message(price=None), None, {"price": 0.0}),

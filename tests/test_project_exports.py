@@ -6,6 +6,7 @@ from lodestar.operators.projects import current_projects, merge_snapshots, rejec
 from lodestar.schemas import PROJECT_COLUMNS
 from lodestar.sources.project_exports import parse_export_lines
 
+# Export lines in these tests are made up for the tests; some are malformed on purpose.
 WHEN = dt.datetime(2026, 3, 2, 0, 0)
 GOOD = "1,0,0.5,10,5,2.5E+06,100,100,2,3"
 

@@ -39,6 +39,7 @@ def record(i, hours=0.0, value=None, topic=LISTINGS_TOPIC, key=None):
 
 
 def batches():
+    # Record files made up for the test, with copies, a broken payload and late records.
     first = [record(i, hours=i) for i in range(0, 12)]
     first.append(record(3, hours=3))  # redelivered copy in the same file
     second = [record(i, hours=i) for i in range(12, 20)]
