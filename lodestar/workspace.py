@@ -20,13 +20,17 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, as set by ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base.rstrip("/")
-    if not sc.master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if sc is None or not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors "
             "(for example on HDFS or object storage)"
