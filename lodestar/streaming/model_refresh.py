@@ -9,6 +9,7 @@ takes effect at the next micro-batch without stopping the query.
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ def latest_version(spark: SparkSession, registry: str) -> tuple[int, str] | None
     """(version, path) of the newest published model, or None before the first publish."""
     try:
         table = spark.read.parquet(_versions_table(registry))
-    except Exception:
+    except AnalysisException:
+        # Nothing published yet: the versions table does not exist.
         return None
     row = table.agg(F.max_by(F.struct("version", "path"), "version").alias("v")).first()
     if row is None or row["v"] is None:
