@@ -122,6 +122,26 @@ def listing_price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stated.select(*MESSAGE_KEY, "price", "prediction", (F.col("prediction") - F.col("price")).alias("gap"))
 
 
+def listing_price_gap_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: listings with a stated price, and how their prices compare with the model's.
+
+    listings counts the priced records with a stated price above 0 on the listings
+    topic; median_relative_gap is the approximate median of (prediction - price) /
+    price (positive when the feed states prices below the model's), and
+    over_priced the number whose stated price exceeds the prediction by more than
+    30%. A feed far from zero lists systematically off-market prices.
+    """
+    gaps = listing_price_gaps(spark, tables_dir)
+    keys = _messages(spark, tables_dir).select(*MESSAGE_KEY, L.feed_name().alias("feed")).distinct()
+    rel = (F.col("prediction") - F.col("price")) / F.col("price")
+    per_feed = gaps.join(keys, MESSAGE_KEY).groupBy("feed")
+    return per_feed.agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile_approx(rel, 0.5, 10000).alias("median_relative_gap"),
+        F.count_if(F.col("price") > F.col("prediction") * F.lit(1.3)).alias("over_priced"),
+    )
+
+
 # Streaming queries over the listings topic. Each runs until the records present are
 # consumed (an available-now trigger), then returns what its sink holds.
 

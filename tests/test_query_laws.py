@@ -79,3 +79,20 @@ def test_streamed_tallies_match_batch(spark, data_root, same_rows):
     keyed = priced.join(messages.select("topic", "partition", "offset", F.col("key").cast("string").alias("feed")).distinct(), ["topic", "partition", "offset"])
     per_feed = keyed.groupBy("feed").agg(F.count(F.lit(1)), F.avg("prediction"))
     same_rows(listings.stream_price_by_feed(spark, tables).select("feed", "listings", "mean_prediction").collect(), per_feed.collect())
+
+
+def test_price_gap_by_feed_matches_per_listing_gaps(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    per_feed = {r.feed: r for r in listings.listing_price_gap_by_feed(spark, tables).collect()}
+    gaps = listings.listing_price_gaps(spark, tables).toPandas()
+    keys = read_listing_table(spark, f"{tables}/listing_messages.parquet").select(
+        "topic", "partition", "offset", F.col("key").cast("string").alias("feed")
+    ).distinct().toPandas()
+    merged = gaps.merge(keys, on=["topic", "partition", "offset"])
+    assert sum(r.listings for r in per_feed.values()) == len(merged)
+    for feed, group in merged.groupby("feed", dropna=False):
+        row = per_feed[None if feed is None or feed != feed else feed]
+        assert row.listings == len(group)
+        assert row.over_priced == int((group.price > group.prediction * 1.3).sum())
+        rel = sorted((group.prediction - group.price) / group.price)
+        assert row.median_relative_gap in rel
