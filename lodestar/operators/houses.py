@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.numbers import truncate_to_int
-from lodestar.operators.projects import first_null_field
+from lodestar.functions.validation import all_present, first_null_field
 from lodestar.schemas import HOUSE_COLUMNS, HOUSE_FEATURES, HOUSE_INT_FIELDS, HOUSE_LABEL
 
 
@@ -26,10 +26,7 @@ def normalize_houses(history: DataFrame) -> DataFrame:
 
 def usable_condition() -> Column:
     """True when all eight features and the label are present."""
-    cond = None
-    for c in HOUSE_COLUMNS:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return cond
+    return all_present(HOUSE_COLUMNS)
 
 
 def rejected_houses(houses: DataFrame, id_col: str = "sale_id") -> DataFrame:

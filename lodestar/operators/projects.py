@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.validation import all_present, first_null_field
 from lodestar.schemas import PROJECT_COLUMNS, PROJECT_FEATURES, PROJECT_ID
 
 # Rows of one export are ordered by line; this packs (export_id, line_no) into one
@@ -18,10 +19,7 @@ def snapshot_version(export_id: Column, line_no: Column) -> Column:
 
 def is_complete(columns: list[str] = PROJECT_COLUMNS) -> Column:
     """True when every project column is non-NULL."""
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return cond
+    return all_present(columns)
 
 
 def complete_rows(parsed: DataFrame) -> DataFrame:
@@ -29,14 +27,6 @@ def complete_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_complete())
 
 
-def first_null_field(columns: list[str]) -> Column:
-    """Name of the first NULL column in the given order, or NULL when there is none."""
-    expr = None
-    for c in columns:
-        expr = F.when(F.col(c).isNull(), F.lit(c)) if expr is None else expr.when(F.col(c).isNull(), F.lit(c))
-    return expr
-
-
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """Quarantine: parsed rows with at least one NULL project column.
 
