@@ -52,3 +52,11 @@ def test_upserting_exports_one_by_one_equals_one_pass(spark, data_root, tmp_path
         current = out
     stepwise = spark.read.parquet(current).select(*projects.PROJECT_COLUMNS).collect()
     assert sorted(stepwise) == sorted(projects.current_projects(spark, tables).collect())
+
+
+def test_command_line_runs_a_query(spark, data_root, tmp_path):
+    from lodestar.__main__ import main
+
+    out = str(tmp_path / "out")
+    main(["distance_stats", f"{data_root}/sf0.001", "--output", out])
+    assert spark.read.parquet(out).first().n > 0
