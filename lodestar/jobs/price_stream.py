@@ -3,10 +3,10 @@
 Steps: read the sale history, normalise and validate it (rejected rows go to a
 quarantine folder), fit the random forest and save it; subscribe to the listings
 topic (Kafka, or a folder of record files standing in for it); decode each
-record, drop redelivered copies, price the records that decode and append them
-to the predictions folder; append the records that fail, with their raw value
-and failing field, to the quarantine folder. Both sinks keep checkpoints, so a
-restart resumes without losing or repeating records.
+record once, drop redelivered copies, price the records that decode and append
+them to the predictions folder; append the records that fail, with their raw
+value and failing field, to the quarantine folder. The checkpoint and per-batch
+output folders make a restart resume without losing or repeating records.
 
 Run with spark-submit (add the Kafka connector package for a broker)::
 
@@ -28,7 +28,6 @@ from lodestar.sinks.reports import write_quarantine
 from lodestar.sources.house_history import read_house_table
 from lodestar.sources.listing_messages import read_listing_stream
 from lodestar.streaming import listing_streams as S
-from lodestar.streaming.runner import append_to_files
 
 
 def run(
@@ -40,30 +39,25 @@ def run(
     records_path: str | None = None,
     trigger: str | None = None,
 ):
-    """Start the scoring and quarantine queries; returns both StreamingQuery handles."""
+    """Start the scoring stream (priced listings and quarantine); returns its StreamingQuery."""
     normalized = normalize_houses(read_house_table(spark, history_path))
     write_quarantine(rejected_houses(normalized), f"{output}/rejected_sales")
     model = fit_price_model(usable_houses(normalized))
     save_model(model, f"{output}/model")
 
-    def decoded(with_payload: bool = False):
-        records = read_listing_stream(spark, topic, bootstrap_servers=bootstrap_servers, path=records_path)
-        return S.decoded_stream(records, with_payload=with_payload)
-
-    available_now = trigger is None
-    priced = S.priced_listings(decoded(), model).select(*MESSAGE_KEY, *DECODED_COLUMNS, "feed", "prediction")
-    predictions = append_to_files(
-        priced, f"{output}/predictions", f"{output}/checkpoints/predictions", available_now, trigger, name="listing_prices"
-    )
-    quarantine = append_to_files(
-        S.quarantined_listings(decoded(with_payload=True)),
+    records = read_listing_stream(spark, topic, bootstrap_servers=bootstrap_servers, path=records_path)
+    decoded = S.decoded_stream(records, with_payload=True)
+    columns = [*MESSAGE_KEY, *DECODED_COLUMNS, "feed"]
+    return S.price_and_quarantine(
+        decoded,
+        model,
+        f"{output}/predictions",
         f"{output}/quarantine",
-        f"{output}/checkpoints/quarantine",
-        available_now,
-        trigger,
-        name="listing_quarantine",
+        f"{output}/checkpoint",
+        columns,
+        available_now=trigger is None,
+        processing_time=trigger,
     )
-    return predictions, quarantine
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -76,9 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trigger", help='processing-time trigger such as "1 minute"; default: process what is there and stop')
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("listing-prices").getOrCreate()
-    queries = run(spark, args.history, args.output, args.topic, args.bootstrap_servers, args.records, args.trigger)
-    for q in queries:
-        q.awaitTermination()
+    query = run(spark, args.history, args.output, args.topic, args.bootstrap_servers, args.records, args.trigger)
+    query.awaitTermination()
     print(spark.read.parquet(f"{args.output}/predictions").agg(F.count(F.lit(1))).first()[0], "listings priced")
 
 

@@ -169,22 +169,19 @@ def write_listing_stream(spark: SparkSession, tables_dir: str, runs: int = 2) ->
 def stream_price_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train once, then decode, validate and price each listing of the topic as it streams.
 
-    Predictions are appended to a Parquet folder; undecodable records go to a
-    quarantine folder with their raw value and failing field.
+    One stream decodes every record once: records that decode are priced and
+    appended to the predictions folder, the rest go to a quarantine folder with
+    their raw value and failing field.
     """
     base = new_work_folder(spark, "price-stream")
     model = _fit_model(spark, tables_dir)
-    decoded = S.decoded_stream(_topic_stream(spark, tables_dir))
-    priced = S.priced_listings(decoded, model).select(*DECODED_OUTPUT, "prediction")
-    predictions = append_to_files(priced, f"{base}/predictions", f"{base}/checkpoints/predictions")
-    quarantine = append_to_files(
-        S.quarantined_listings(S.decoded_stream(_topic_stream(spark, tables_dir), with_payload=True)),
-        f"{base}/quarantine",
-        f"{base}/checkpoints/quarantine",
+    decoded = S.decoded_stream(_topic_stream(spark, tables_dir), with_payload=True)
+    await_query(
+        S.price_and_quarantine(
+            decoded, model, f"{base}/predictions", f"{base}/quarantine", f"{base}/checkpoint", DECODED_OUTPUT
+        )
     )
-    await_query(predictions)
-    await_query(quarantine)
-    return spark.read.parquet(f"{base}/predictions")
+    return spark.read.parquet(f"{base}/predictions").drop("batch_id")
 
 
 def listing_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,11 +31,12 @@ def decoded_stream(records: DataFrame, lateness: str = LATENESS, with_payload: b
     """Distinct records of a stream with their decoded columns, feed and ``field``.
 
     ``field`` is NULL for records that decode and names the first failing field
-    otherwise. The raw payload is kept only ``with_payload`` (for a quarantine):
-    payloads can run to kilobytes, and the deduplication shuffles what it keeps.
+    otherwise. ``with_payload`` keeps the raw value of the failing records only (for
+    a quarantine): payloads can run to kilobytes, and the deduplication shuffles
+    what it keeps, so records that decode travel without theirs.
     """
     decoded = decode_fields(records).withColumn("feed", feed_name())
-    payload = ["value"] if with_payload else []
+    payload = [F.when(F.col("field").isNotNull(), F.col("value")).alias("value")] if with_payload else []
     keep = [*MESSAGE_KEY, "timestamp", "feed", *payload, *DECODED_COLUMNS, "listingId", "field"]
     return distinct_records(decoded.select(*keep), lateness)
 
@@ -46,6 +47,58 @@ def priced_listings(decoded: DataFrame, model: PipelineModel) -> DataFrame:
     return predict_prices(valid, model)
 
 
+class PriceAndQuarantine:
+    """foreachBatch writer: priced listings to one folder, undecodable records to another.
+
+    Each micro-batch is decoded once; the records that decode are priced and the
+    rest keep their raw value and failing field. Every batch writes its own
+    ``batch_id=N`` folder in both places, replaced if the batch is run again after
+    a failure, so both outputs are exactly-once across restarts.
+    """
+
+    def __init__(self, model: PipelineModel, predictions: str, quarantine: str, columns: list[str]):
+        self.model = model
+        self.predictions = predictions
+        self.quarantine = quarantine
+        self.columns = columns
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            priced = priced_listings(batch, self.model).select(*self.columns, "prediction")
+            priced.write.mode("overwrite").parquet(f"{self.predictions}/batch_id={batch_id}")
+            failed = quarantined_listings(batch)
+            failed.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+
+def price_and_quarantine(
+    decoded: DataFrame,
+    model: PipelineModel,
+    predictions: str,
+    quarantine: str,
+    checkpoint: str,
+    columns: list[str],
+    available_now: bool = True,
+    processing_time: str | None = None,
+):
+    """Start one stream that prices decodable listings and quarantines the rest.
+
+    ``decoded`` should come from ``decoded_stream(..., with_payload=True)``.
+    """
+    writer = (
+        decoded.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(PriceAndQuarantine(model, predictions, quarantine, columns))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def quarantined_listings(decoded: DataFrame) -> DataFrame:
     """Records that fail to decode, with their raw value and the failing field."""
     return decoded.where(F.col("field").isNotNull()).select(*MESSAGE_KEY, "timestamp", "feed", "value", "field")
