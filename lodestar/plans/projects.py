@@ -142,13 +142,20 @@ def project_outliers_fixed_centres(spark: SparkSession, tables_dir: str) -> Data
 
 
 def write_outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fixed-centre report written to a fresh Parquet folder (twice, replacing) and read back."""
+    """The fixed-centre report written to a fresh Parquet folder (twice, replacing) and read back.
+
+    The report, a small filtered share of the projects, is cached so that both
+    writes reuse one computation.
+    """
     from lodestar.sinks.reports import write_report
 
-    report = project_outliers_fixed_centres(spark, tables_dir)
+    report = project_outliers_fixed_centres(spark, tables_dir).cache()
     target = new_work_folder(spark, "outlier-report")
-    write_report(report, target)
-    write_report(report, target)
+    try:
+        write_report(report, target)
+        write_report(report, target)
+    finally:
+        report.unpersist()
     return spark.read.parquet(target)
 
 

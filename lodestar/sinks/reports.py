@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 def write_report(report: DataFrame, target: str, file_format: str = "parquet") -> None:
     """Write a report to a folder, replacing whatever an earlier run left there.
 
-    Vectors cannot be written to text formats, so reports carry them as text.
+    Vectors cannot be written to text formats, so reports carry them as text. A
+    report is a small filtered share of its input, spread thinly over the input's
+    partitions; the rebalance hint lets adaptive execution gather it into files of
+    a sensible size instead of one tiny file per input partition.
     """
-    report.write.mode("overwrite").format(file_format).save(target)
+    report.hint("rebalance").write.mode("overwrite").format(file_format).save(target)
 
 
 def write_report_to_table(
@@ -32,5 +35,8 @@ def write_table(df: DataFrame, target: str) -> None:
 
 
 def write_quarantine(rejected: DataFrame, target: str) -> None:
-    """Write set-aside rows (with the reason they were rejected) as a Parquet folder."""
-    rejected.write.mode("overwrite").parquet(target)
+    """Write set-aside rows (with the reason they were rejected) as a Parquet folder.
+
+    Rejected rows are few and scattered, so they are rebalanced into a few files.
+    """
+    rejected.hint("rebalance").write.mode("overwrite").parquet(target)
