@@ -142,6 +142,24 @@ def listing_price_gap_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def price_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of listing timestamps: how far stated prices sit from the model's.
+
+    Over the listings-topic records with a stated price above 0: listings, and the
+    approximate median of (prediction - price) / price. A median that moves away
+    from its usual level week after week says the market has left the sale history
+    behind and the model needs a refit.
+    """
+    gaps = listing_price_gaps(spark, tables_dir)
+    times = _messages(spark, tables_dir).select(*MESSAGE_KEY, "timestamp").distinct()
+    rel = (F.col("prediction") - F.col("price")) / F.col("price")
+    weekly = gaps.join(times, MESSAGE_KEY).groupBy(F.date_trunc("week", "timestamp").alias("week_start"))
+    return weekly.agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile_approx(rel, 0.5, 10000).alias("median_relative_gap"),
+    )
+
+
 # Streaming queries over the listings topic. Each runs until the records present are
 # consumed (an available-now trigger), then returns what its sink holds.
 

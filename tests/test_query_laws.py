@@ -96,3 +96,21 @@ def test_price_gap_by_feed_matches_per_listing_gaps(spark, data_root):
         assert row.over_priced == int((group.price > group.prediction * 1.3).sum())
         rel = sorted((group.prediction - group.price) / group.price)
         assert row.median_relative_gap in rel
+
+
+def test_price_model_drift_matches_per_listing_gaps(spark, data_root):
+    import pandas as pd
+
+    tables = f"{data_root}/sf0.001"
+    weekly = {r.week_start: r for r in listings.price_model_drift(spark, tables).collect()}
+    gaps = listings.listing_price_gaps(spark, tables).toPandas()
+    times = read_listing_table(spark, f"{tables}/listing_messages.parquet").select(
+        "topic", "partition", "offset", "timestamp"
+    ).distinct().toPandas()
+    merged = gaps.merge(times, on=["topic", "partition", "offset"])
+    merged["week"] = pd.to_datetime(merged.timestamp).dt.tz_localize(None).dt.to_period("W-SUN").dt.start_time
+    assert sum(r.listings for r in weekly.values()) == len(merged)
+    for week, group in merged.groupby("week"):
+        row = weekly[week.to_pydatetime()]
+        assert row.listings == len(group)
+        assert row.median_relative_gap in set((group.prediction - group.price) / group.price)
