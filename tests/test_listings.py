@@ -170,52 +170,7 @@ def test_quarantine_rows_match_the_validation_report(spark, data_root):
     assert sorted(quarantine.select("topic", "partition", "offset", "field").collect()) == sorted(report.collect())
 
 
-NUMBER_TEXT = __import__("re").compile(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$")
-INT_FIELDS = {"houseAge", "numberOfRooms", "numberOfBedrooms"}
-ORDER = ["mediumIncome", "houseAge", "numberOfRooms", "numberOfBedrooms", "population",
-         "averageOccupation", "latitude", "longitude"]
-
-
-def brute_force_decode(value: bytes):
-    """Plain-Python decoding of standard-JSON payloads; None when the payload is not standard JSON."""
-    text = value.decode("utf-8")
-    stripped = text.lstrip(" \t\r\n")
-    if not stripped.startswith("{"):
-        return "value", {}
-    try:
-        obj, _ = json.JSONDecoder(parse_constant=lambda c: {"non-number": c}).raw_decode(stripped)
-    except ValueError:
-        return None
-    out = {}
-
-    def number(v):
-        if isinstance(v, bool) or v is None:
-            return None
-        if isinstance(v, (int, float)):
-            return float(v)
-        if isinstance(v, str) and NUMBER_TEXT.match(v):
-            return float(v)
-        return None
-
-    for name in ORDER:
-        x = number(obj.get(name))
-        if x is None:
-            return name, {}
-        if name in INT_FIELDS:
-            t = int(x)
-            if not -(2**31) <= t < 2**31:
-                return name, {}
-            x = t
-        out[name] = x
-    price = obj.get("price")
-    if price is None:
-        out["price"] = 0.0
-    else:
-        p = number(price)
-        if p is None:
-            return "price", {}
-        out["price"] = p
-    return None, out
+from tests_support_decode import brute_force_decode
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])

@@ -1,5 +1,6 @@
 """Property tests: many generated rows per example, checked against plain-Python rules."""
 
+import json
 import math
 import re
 from decimal import Decimal
@@ -113,3 +114,45 @@ def test_zscores_have_zero_sum_and_unit_deviation(spark, distances):
     assert abs(sum(z)) <= 1e-6 * len(z)
     sd = math.sqrt(sum(v * v for v in z) / (len(z) - 1))
     assert abs(sd - 1) <= 1e-6
+
+
+FIELD_VALUES = st.one_of(
+    st.integers(-(2**40), 2**40),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.integers(-1000, 1000).map(str),
+    st.floats(-1e6, 1e6, allow_nan=False).map(lambda x: f"{x:.3f}"),
+    st.sampled_from(["abc", "", "1,5", "NaN", "[1]", True, False, None, [23], {"v": 1}]),
+)
+HOUSE_NAMES = ["mediumIncome", "houseAge", "numberOfRooms", "numberOfBedrooms", "population",
+               "averageOccupation", "latitude", "longitude"]
+
+
+@st.composite
+def listing_payloads(draw):
+    # Made-up listing payloads for the test, many of them invalid on purpose.
+    body = {}
+    for name in HOUSE_NAMES + ["price"]:
+        if draw(st.integers(0, 9)) > 0:
+            body[name] = draw(FIELD_VALUES)
+    text = json.dumps(body)
+    return draw(st.sampled_from(["", " ", "\n"])) + text + draw(st.sampled_from(["", " ", " tail"]))
+
+
+@SETTINGS
+@given(st.lists(listing_payloads(), min_size=1, max_size=40))
+def test_decoding_matches_plain_python(spark, payloads):
+    import datetime as dt
+
+    from lodestar.operators.listings import DECODED_COLUMNS, decode_fields
+    from lodestar.schemas import MESSAGE_SCHEMA
+    from tests_support_decode import brute_force_decode
+
+    rows = [(b"k", p.encode(), "t", 0, i, dt.datetime(2026, 3, 2), 0) for i, p in enumerate(payloads)]
+    got = decode_fields(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    for p, r in zip(payloads, got):
+        field, values = brute_force_decode(p.encode())
+        assert r.field == field, p
+        for k, v in values.items():
+            assert r[k] == v, (k, p)
+        if field is None:
+            assert all(r[c] is not None for c in DECODED_COLUMNS)
