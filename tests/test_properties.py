@@ -156,3 +156,65 @@ def test_decoding_matches_plain_python(spark, payloads):
             assert r[k] == v, (k, p)
         if field is None:
             assert all(r[c] is not None for c in DECODED_COLUMNS)
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 2), st.integers(0, 200), st.integers(-200000, 200000)),
+        min_size=1,
+        max_size=60,
+        unique_by=lambda t: (t[0], t[1]),
+    ),
+    st.integers(1, 16),
+)
+def test_late_records_match_whole_partition_scan(spark, records, block):
+    import datetime as dt
+
+    from lodestar.operators.lateness import late_records
+
+    base = dt.datetime(2026, 3, 2)
+    rows = [("t", p, o, base + dt.timedelta(seconds=s)) for p, o, s in records]
+    rows = rows + rows[:3]  # copies of some records
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    got = sorted((r.partition, r.offset, r.delay_seconds) for r in late_records(df, block=block).collect())
+    expected = []
+    for p, o, s in records:
+        earlier = [s2 for p2, o2, s2 in records if p2 == p and o2 < o]
+        if earlier and max(earlier) - s > 3600:
+            expected.append((p, o, max(earlier) - s))
+    assert got == sorted(expected)
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.integers(1, 4), st.integers(1, 6), st.integers(1, 5), st.booleans()),
+        min_size=1,
+        max_size=50,
+        unique_by=lambda t: (t[0], t[1]),
+    )
+)
+def test_upsert_in_export_order_equals_one_pass(spark, snapshots):
+    from lodestar.operators.projects import current_projects, merge_snapshots
+
+    # Made-up export lines for the test: (export, line, project, complete?).
+    rows = [
+        (e, n, f"{p},1,0.{e}{n},10,1,1,1,1,1," + ("1" if complete else ""))
+        for e, n, p, complete in snapshots
+    ]
+    lines = spark.createDataFrame(
+        [(e, None, n, t) for e, n, t in rows], "export_id BIGINT, exported_at TIMESTAMP, line_no INT, line STRING"
+    )
+    parsed = parse_export_lines(lines)
+    one_pass = sorted(current_projects(parsed).collect())
+    table = parsed.limit(0)
+    for e in sorted({s[0] for s in snapshots}):
+        table = merge_snapshots(table, parsed.where(F.col("export_id") == e))
+    stepwise = sorted(table.select(*PROJECT_COLUMNS).collect())
+    assert stepwise == one_pass
+    expected = {}
+    for e, n, p, complete in sorted(snapshots):
+        if complete:
+            expected[p] = float(f"0.{e}{n}")
+    assert {r.projectid: r.percent_complete for r in one_pass} == expected
