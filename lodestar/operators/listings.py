@@ -168,3 +168,20 @@ def latest_versions(decoded: DataFrame) -> DataFrame:
         F.col("_newest.timestamp").alias("timestamp"),
         "versions",
     )
+
+
+def listing_id_sketches(decoded: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per feed, an HLL sketch of the string listingIds of the records that decode.
+
+    Sketches are small and mergeable: a day's sketches can be stored and later
+    unioned with other days' without revisiting the records. With 2^14 buckets the
+    relative error is about 1%, and small counts are exact in practice.
+    """
+    accepted = decoded.where(F.col("field").isNull() & F.col(LISTING_ID).isNotNull())
+    return accepted.groupBy(feed_name().alias("feed")).agg(F.hll_sketch_agg(LISTING_ID, lg_k).alias("sketch"))
+
+
+def distinct_estimates(sketches: DataFrame) -> DataFrame:
+    """Per feed, the estimated number of distinct listings of one or more sets of sketches."""
+    merged = sketches.groupBy("feed").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("feed", F.hll_sketch_estimate("sketch").cast("bigint").alias("listings"))

@@ -99,14 +99,12 @@ def late_listing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_listings_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct listingIds per feed on the listings topic.
 
-    An HLL sketch per feed (log2 of 16384 buckets) keeps the relative error near
-    1%, is exact in practice for small counts, and merges across partitions (and
-    across runs, if sketches are kept) without a shuffle of the ids.
+    An HLL sketch per feed (2^14 buckets) keeps the relative error near 1%, is
+    exact in practice for small counts, and merges across partitions (and across
+    runs, if the sketches are kept) without a shuffle of the ids.
     """
     messages = _messages(spark, tables_dir).where(F.col("topic") == F.lit(LISTINGS_TOPIC))
-    decoded = L.decode_fields(messages).where(F.col("field").isNull() & F.col(L.LISTING_ID).isNotNull())
-    sketches = decoded.groupBy(L.feed_name().alias("feed")).agg(F.hll_sketch_agg(L.LISTING_ID, 14).alias("sketch"))
-    return sketches.select("feed", F.hll_sketch_estimate("sketch").cast("bigint").alias("listings"))
+    return L.distinct_estimates(L.listing_id_sketches(L.decode_fields(messages)))
 
 
 def score_listings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -193,3 +193,14 @@ def test_decoding_matches_brute_force_on_standard_json(spark, data_root, scale):
             assert r[k] == v, (k, bytes(r.value)[:200])
         checked += 1
     assert checked > 0.9 * len(rows)
+
+
+def test_sketches_merge_across_runs(spark, data_root):
+    from lodestar.sources.listing_messages import read_listing_table
+
+    decoded = L.decode_fields(read_listing_table(spark, f"{data_root}/sf0.01/listing_messages.parquet"))
+    whole = {r.feed: r.listings for r in L.distinct_estimates(L.listing_id_sketches(decoded)).collect()}
+    first = L.listing_id_sketches(decoded.where("offset % 2 = 0"))
+    second = L.listing_id_sketches(decoded.where("offset % 2 = 1"))
+    merged = {r.feed: r.listings for r in L.distinct_estimates(first.unionByName(second)).collect()}
+    assert merged == whole
