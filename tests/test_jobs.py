@@ -60,3 +60,18 @@ def test_command_line_runs_a_query(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
     main(["distance_stats", f"{data_root}/sf0.001", "--output", out])
     assert spark.read.parquet(out).first().n > 0
+
+
+def test_listing_monitor_tallies_every_distinct_record(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lodestar.jobs import listing_monitor
+    from lodestar.plans import listings
+
+    out = str(tmp_path / "monitor")
+    tables = f"{data_root}/sf0.001"
+    listing_monitor.main(["--records", f"{tables}/listing_messages.parquet", "--output", out])
+    feeds, hours = listing_monitor.current_tallies(spark, out)
+    records = listings.dedupe_listing_messages(spark, tables).where(F.col("topic") == "listings.incoming").count()
+    assert feeds.agg(F.sum("records")).first()[0] == records
+    assert hours.agg(F.sum("records")).first()[0] == records
