@@ -82,18 +82,21 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 def _describe(similarity: float, runs: int, words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        described = set()  # only the first of equal sets in a task brings their content
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
                 found = hash_shingles(hash_words(data, offsets), words)
                 prints, sets, sketches, ends, parents, buckets = [], [], [], [0], [], []
                 for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True):
                     own = np.unique(found.hashes[a:b])
-                    total = np.array([own.sum(), mix(own).sum()], np.uint64)
-                    prints.append(total.tobytes())
+                    name = np.array([own.sum(), mix(own).sum()], np.uint64).tobytes()
+                    prints.append(name)
+                    new = name not in described
+                    described.add(name)
                     # Comparing needs no more than 32 bits of a shingle's hash.
-                    sets.append(np.unique((own >> np.uint64(20)).astype(np.uint32)).tobytes())
-                    sketches.append(sketch(own).tobytes())
-                    parent, bucket = choose_paths(own, similarity, runs)
+                    sets.append(np.unique((own >> np.uint64(20)).astype(np.uint32)).tobytes() if new else None)
+                    sketches.append(sketch(own).tobytes() if new else None)
+                    parent, bucket = choose_paths(own if new else own[:0], similarity, runs)
                     parents.append(parent)
                     buckets.append(bucket)
                     ends.append(ends[-1] + len(bucket))
@@ -126,7 +129,9 @@ def _final_buckets(described: DataFrame) -> DataFrame:
         done = sizes if level == DEPTH else sizes.where(F.col("size") <= BUCKET)
         here = frontier.join(done, "bucket").select("set", "bucket", "size")
         final = here if final is None else final.unionByName(here)
-        large = sizes.where(F.col("size") > BUCKET).select(F.col("bucket").alias("parent"))
+        # Large buckets are few. As a table of their own they have a known size, by which Spark
+        # chooses whether to send them to all tasks.
+        large = materialize(sizes.where(F.col("size") > BUCKET).select(F.col("bucket").alias("parent")), "large-buckets")
         if level == DEPTH or large.isEmpty():
             return final
         frontier = nodes.join(large, "parent", "left_semi").distinct()
@@ -274,7 +279,7 @@ def _links(described: DataFrame, sets: DataFrame, similarity: float) -> DataFram
         .mapInArrow(_sift(similarity), f"bucket bigint, one int, other int, member {kind}")
     )
     likely = materialize(likely, "likely-links")
-    shingles = described.groupBy("set").agg(F.first("shingles").alias("shingles"))
+    shingles = described.groupBy("set").agg(F.first("shingles", ignorenulls=True).alias("shingles"))
     full = likely.select("bucket", "one", "other", "member.*").join(shingles, "set")
     return (
         full.groupBy("bucket", "one", "other")
@@ -297,7 +302,7 @@ def _classes(docs: DataFrame, text: str, key: str, similarity: float, recall: fl
     # A null id counts as larger than any other.
     first = F.min(F.struct(F.col("id").isNull().alias("blank"), "id", "text_hash"))
     sets = materialize(
-        described.groupBy("set").agg(F.count("*").alias("copies"), first.alias("first"), F.first("sketch").alias("sketch")), "sets"
+        described.groupBy("set").agg(F.count("*").alias("copies"), first.alias("first"), F.first("sketch", ignorenulls=True).alias("sketch")), "sets"
     )
     links = materialize(_links(described, sets, similarity), "set-links")
     components = connected_components(links.select("u", "v"))
