@@ -109,8 +109,8 @@ def tokenize(docs: DataFrame, vocabulary_path: str, text: str = "text", key: str
         tokenizer = byte_tokenizer(vocabulary.value)
         stored = "<u2" if max(tokenizer.n_vocab, end_token) < 1 << 16 else "<u4"
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
+            for first in range(0, len(batch), 64):
+                part = batch.slice(first, 64)
                 ids = [
                     np.array([*tokenizer.encode_ordinary(value), end_token], np.uint32) for value in part.column("text").to_pylist()
                 ]

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Texts are hashed in blocks of about this many bytes, which bounds the memory of the
 # intermediate arrays; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 SPACE, WORD, MARK = 0, 1, 2
 
