@@ -138,7 +138,7 @@ def _cut(length: int):
         # Numbers of sequences are unique over all ranges, and rise along the curve.
         first_sequence = TaskContext.get().partitionId() << 40
         at = 0
-        for batch in batches:
+        for batch in (whole.slice(first, 512) for whole in batches for first in range(0, len(whole), 512)):
             rows, starts, sizes, sequences, offsets, pieces = [], [], [], [], [], []
             for row, (count, tokens) in enumerate(zip(batch.column("count").to_pylist(), batch.column("tokens"), strict=True)):
                 stored = np.frombuffer(tokens.as_buffer(), np.uint8)
