@@ -4,11 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer cell: an optional minus sign and digits, nothing else ("365.0" is not one).
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Double cell: decimal or scientific notation, such as 0.25, 1.5E+06 or 3.985E+05.
-DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
-# A JSON number, or a string holding one, with white space allowed around it.
-JSON_NUMBER_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+# A number as JSON writes it (no plus sign, no leading zeros, digits on both sides of a
+# point), with white space allowed around it.
+JSON_NUMBER_TEXT = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*\z"
 
 
 def unquote(cell: Column) -> Column:
@@ -30,9 +31,10 @@ def parse_decimal(cell: Column) -> Column:
 def json_number(text: Column) -> Column:
     """Double value of JSON field text that is a number or a string holding one.
 
-    Arrays, objects, booleans and other text give NULL.
+    Arrays, objects, booleans, other text and numbers beyond the range of a double give NULL.
     """
-    return F.when(text.rlike(JSON_NUMBER_TEXT), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(JSON_NUMBER_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def truncate_to_int(value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Two checkpointed update-mode aggregations over the same subscription: records
 received, decoded and rejected per sending feed, and records and decoded records
-per whole UTC hour of their timestamp (late records up to a week behind still
+per whole UTC hour of their timestamp (late records
 count in their own hour). Each micro-batch writes its changed rows into its own
 folder of a change log; the current tallies are the latest row per key.
 
@@ -18,7 +18,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from lodestar.schemas import LISTINGS_TOPIC
-from lodestar.sources.listing_messages import read_listing_stream
+from lodestar.sources.listing_messages import subscribe
 from lodestar.streaming import listing_streams as S
 from lodestar.streaming.runner import latest_state, write_changes
 
@@ -30,11 +30,13 @@ def run(
     bootstrap_servers: str | None = None,
     records_path: str | None = None,
     trigger: str | None = None,
+    starting_offsets: str = "earliest",
+    max_per_trigger: int | None = None,
 ):
     """Start the per-feed and per-hour tallies; returns both StreamingQuery handles."""
 
     def decoded():
-        records = read_listing_stream(spark, topic, bootstrap_servers=bootstrap_servers, path=records_path)
+        records = subscribe(spark, topic, bootstrap_servers, records_path, starting_offsets, max_per_trigger)
         return S.decoded_stream(records)
 
     available_now = trigger is None
@@ -61,9 +63,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers", help="Kafka brokers; without them --records is read")
     parser.add_argument("--records", help="folder of Parquet record files standing in for the topic")
     parser.add_argument("--trigger", help='processing-time trigger such as "5 minutes"; default: process what is there and stop')
+    parser.add_argument("--starting-offsets", default="earliest", help="earliest, latest or Kafka's JSON of offsets, for a first start")
+    parser.add_argument("--max-per-trigger", type=int, help="records (Kafka) or files that one micro-batch takes at most")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("listing-monitor").getOrCreate()
-    for query in run(spark, args.output, args.topic, args.bootstrap_servers, args.records, args.trigger):
+    for query in run(
+        spark, args.output, args.topic, args.bootstrap_servers, args.records, args.trigger,
+        args.starting_offsets, args.max_per_trigger,
+    ):
         query.awaitTermination()
     feeds, _ = current_tallies(spark, args.output)
     feeds.orderBy("records", ascending=False).show(20, truncate=False)

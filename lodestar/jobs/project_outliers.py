@@ -19,11 +19,13 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from lodestar.operators import outliers as O
 from lodestar.operators.projects import current_projects, rejected_rows
 from lodestar.schemas import PROJECT_FEATURES, PROJECT_ID
 from lodestar.sinks.reports import write_quarantine, write_report
-from lodestar.sources.project_exports import parse_export_lines, read_export_lines
+from lodestar.sources.project_exports import parse_export_lines, read_export_lines, read_project_csv
 from lodestar.workspace import materialize
 
 
@@ -36,6 +38,17 @@ def project_outlier_report(current: DataFrame, k: int = 6, seed: int = 1, thresh
     return O.detect_outliers(current, PROJECT_ID, PROJECT_FEATURES, k=k, seed=seed, threshold=threshold)
 
 
+def parsed_projects(spark: SparkSession, path: str) -> DataFrame:
+    """Project rows from a table of export lines, or from headered CSV files (a path ending in .csv).
+
+    The rows of CSV files count as one export, in the order in which they are read.
+    """
+    if not path.rstrip("/").endswith(".csv"):
+        return parse_export_lines(read_export_lines(spark, path))
+    order = F.monotonically_increasing_id().alias("line_no")
+    return read_project_csv(spark, path).select(F.lit(0).cast("bigint").alias("export_id"), order, "*")
+
+
 def run(
     spark: SparkSession,
     input_path: str,
@@ -46,8 +59,10 @@ def run(
     threshold: float = 2.0,
 ) -> DataFrame:
     """Run the job and return the written report, read back from ``output_path``."""
-    parsed = parse_export_lines(read_export_lines(spark, input_path))
+    parsed = parsed_projects(spark, input_path)
     if quarantine_path:
+        # Both the quarantine and the current projects read the parsed rows.
+        parsed = materialize(parsed, "parsed-projects")
         write_quarantine(rejected_rows(parsed), quarantine_path)
     current = materialize(current_projects(parsed), "current-projects")
     report = project_outlier_report(current, k=k, seed=seed, threshold=threshold)
@@ -57,7 +72,7 @@ def run(
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--input", required=True, help="table of export lines (Parquet)")
+    parser.add_argument("--input", required=True, help="table of export lines (Parquet), or project CSV files (.csv)")
     parser.add_argument("--output", required=True, help="folder for the outlier report")
     parser.add_argument("--quarantine", help="folder for rejected lines")
     parser.add_argument("--k", type=int, default=6)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions.numbers import json_number, truncate_to_int
+from lodestar.functions.plan import parse_once
 from lodestar.schemas import HOUSE_FEATURES, HOUSE_INT_FIELDS, HOUSE_LABEL, MESSAGE_KEY
 
 PAYLOAD = "value"
@@ -88,7 +89,7 @@ def decode_fields(messages: DataFrame) -> DataFrame:
     fault = F.when(~F.col("_ok"), F.lit(PAYLOAD))
     for name in DECODED_COLUMNS:
         fault = fault.when(F.col(name).isNull(), F.lit(name))
-    return staged.withColumn("field", fault).drop("_text", "_json", "_ok")
+    return parse_once(staged.withColumn("field", fault).drop("_text", "_json", "_ok"))
 
 
 def dedupe_records(messages: DataFrame) -> DataFrame:

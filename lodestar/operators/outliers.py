@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.stats import beyond_threshold, zscore
 from lodestar.functions.vectors import squared_distance, vector_text
+from lodestar.workspace import materialize
 
 Centres = Sequence[Sequence[float]]
 
@@ -104,17 +105,22 @@ def score_distances(df: DataFrame, distance_col: str = "distance") -> DataFrame:
     return add_zscore(attach_stats(df, stats_value(df, distance_col)), distance_col)
 
 
-def grouped_zscores(df: DataFrame, group_cols: Sequence[str], distance_col: str = "distance") -> DataFrame:
+def grouped_zscores(
+    df: DataFrame, group_cols: Sequence[str], distance_col: str = "distance", few_groups: bool = False
+) -> DataFrame:
     """Z-scores against per-group statistics instead of global ones.
 
     The statistics come from a grouped aggregate (partial aggregation before the
     shuffle, so a hot group costs one row per map task) joined back on the group
-    key; the statistics table has one row per group.
+    key; the statistics table has one row per group. It is written first, so Spark knows
+    its size and sends it to all tasks if it is small, leaving the rows where they are.
+    With ``few_groups`` (a fixed number, such as clusters) it is always sent.
     """
     stats = df.groupBy(*group_cols).agg(
         F.avg(distance_col).alias("mean"), F.stddev_samp(distance_col).alias("stddev")
     )
-    scored = df.join(stats, on=list(group_cols), how="inner")
+    known = F.broadcast(stats) if few_groups else materialize(stats, "group-stats")
+    scored = df.join(known, on=list(group_cols), how="inner")
     return add_zscore(scored, distance_col)
 
 

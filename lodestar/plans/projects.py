@@ -226,7 +226,7 @@ def project_outliers_each_export(spark: SparkSession, tables_dir: str) -> DataFr
 def project_outliers_within_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outliers judged against their own fixed-centre cluster's distance statistics."""
     assigned, _, _ = _fixed_assignment(spark, tables_dir)
-    scored = O.grouped_zscores(assigned.select(PROJECT_ID, "cluster", "distance"), ["cluster"])
+    scored = O.grouped_zscores(assigned.select(PROJECT_ID, "cluster", "distance"), ["cluster"], few_groups=True)
     return O.keep_outliers(scored, THRESHOLD).select(PROJECT_ID, "cluster", "distance", "zscore")
 
 
@@ -310,10 +310,10 @@ DISTANCE_FUNCTIONS_SQL = """
 SELECT f.projectid,
        calculateSquareDistance(f.features, a.cluster) AS distance,
        calculateZScore(calculateSquareDistance(f.features, a.cluster),
-                       (SELECT mean FROM distance_stats),
-                       (SELECT stddev FROM distance_stats)) AS zscore
-FROM project_features f
-JOIN assign_fixed_centres a ON f.projectid = a.projectid
+                       (SELECT mean FROM {distance_stats}),
+                       (SELECT stddev FROM {distance_stats})) AS zscore
+FROM {project_features} f
+JOIN {assign_fixed_centres} a ON f.projectid = a.projectid
 """
 
 
@@ -324,7 +324,10 @@ def register_distance_functions(spark: SparkSession, tables_dir: str) -> DataFra
     assigned, _, centres = _fixed_assignment(spark, tables_dir)
     register(spark, centres)
     current = assigned.select(PROJECT_ID, *PROJECT_FEATURES)
-    assemble_features(current).createOrReplaceTempView("project_features")
-    assigned.select(PROJECT_ID, "cluster").createOrReplaceTempView("assign_fixed_centres")
-    O.distance_stats(assigned).createOrReplaceTempView("distance_stats")
-    return spark.sql(DISTANCE_FUNCTIONS_SQL)
+    # Passed as arguments, the tables take no view names in the session.
+    return spark.sql(
+        DISTANCE_FUNCTIONS_SQL,
+        project_features=assemble_features(current),
+        assign_fixed_centres=assigned.select(PROJECT_ID, "cluster"),
+        distance_stats=O.distance_stats(assigned),
+    )

@@ -80,3 +80,23 @@ def read_listing_stream(
     if not path:
         raise ValueError("give bootstrap_servers for Kafka or path for record files")
     return subscribe_files(spark, path, topic, **options)
+
+
+def subscribe(
+    spark: SparkSession,
+    topic: str,
+    bootstrap_servers: str | None,
+    path: str | None,
+    starting_offsets: str = "earliest",
+    max_per_trigger: int | None = None,
+) -> DataFrame:
+    """Subscribe as a job's options say: ``max_per_trigger`` bounds a micro-batch.
+
+    It counts records for Kafka and files for a folder of record files, which is always
+    read from its first file.
+    """
+    if bootstrap_servers:
+        return read_listing_stream(
+            spark, topic, bootstrap_servers, starting_offsets=starting_offsets, max_offsets_per_trigger=max_per_trigger
+        )
+    return read_listing_stream(spark, topic, path=path, max_files_per_trigger=max_per_trigger)

@@ -12,22 +12,18 @@ from lodestar.operators.outliers import assign_nearest
 from lodestar.operators.pricing import predict_prices
 from lodestar.schemas import HOUSE_FEATURES, MESSAGE_KEY
 
-# Lateness allowance: how far behind the newest record a record may be and still
-# be deduplicated and counted in its own window. Late listings arrive up to several
-# days behind their neighbours.
-LATENESS = "7 days"
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Drop redelivered copies of records in a stream, however late they come.
 
-def distinct_records(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop redelivered copies of records in a stream.
-
-    Copies agree in every column, timestamp included, so the timestamp joins the key
-    and the watermark lets the state of old keys expire.
+    There is no watermark: it would drop records that are late by more than its delay,
+    and a partition can be months behind. The price is state for every record seen, a
+    key of a few dozen bytes, which belongs in the RocksDB state store.
     """
-    return records.withWatermark("timestamp", lateness).dropDuplicates([*MESSAGE_KEY, "timestamp"])
+    return records.dropDuplicates(MESSAGE_KEY)
 
 
-def decoded_stream(records: DataFrame, lateness: str = LATENESS, with_payload: bool = False) -> DataFrame:
+def decoded_stream(records: DataFrame, with_payload: bool = False) -> DataFrame:
     """Distinct records of a stream with their decoded columns, feed and ``field``.
 
     ``field`` is NULL for records that decode and names the first failing field
@@ -38,7 +34,7 @@ def decoded_stream(records: DataFrame, lateness: str = LATENESS, with_payload: b
     decoded = decode_fields(records).withColumn("feed", feed_name())
     payload = [F.when(F.col("field").isNotNull(), F.col("value")).alias("value")] if with_payload else []
     keep = [*MESSAGE_KEY, "timestamp", "feed", *payload, *DECODED_COLUMNS, "listingId", "field"]
-    return distinct_records(decoded.select(*keep), lateness)
+    return distinct_records(decoded.select(*keep))
 
 
 def priced_listings(decoded: DataFrame, model: PipelineModel) -> DataFrame:

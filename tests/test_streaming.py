@@ -48,6 +48,7 @@ def batches():
     second.append(record(21, topic="listings.replay"))
     third = [record(i, hours=i * 3) for i in range(22, 30)]
     third.append(record(30, hours=40 - 24 * 6, value=listing(30, houseAge=[1])))  # six days late
+    third += [record(i, hours=i - 24 * 90) for i in range(31, 36)]  # a partition three months behind
     return [first, second, third]
 
 

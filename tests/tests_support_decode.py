@@ -1,9 +1,8 @@
 """Plain-Python decoding of standard-JSON listing payloads, for comparison in tests."""
 
 import json
-import re
+import math
 
-NUMBER_TEXT = re.compile(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$")
 INT_FIELDS = {"houseAge", "numberOfRooms", "numberOfBedrooms"}
 ORDER = ["mediumIncome", "houseAge", "numberOfRooms", "numberOfBedrooms", "population",
          "averageOccupation", "latitude", "longitude"]
@@ -24,9 +23,13 @@ def brute_force_decode(value: bytes):
     def number(v):
         if isinstance(v, bool) or v is None:
             return None
-        if isinstance(v, (int, float)):
-            return float(v)
-        if isinstance(v, str) and NUMBER_TEXT.match(v):
+        if isinstance(v, str):
+            # A string counts if it is a JSON number itself.
+            try:
+                v = json.loads(v, parse_constant=lambda c: None)
+            except ValueError:
+                return None
+        if isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v):
             return float(v)
         return None
 
