@@ -75,3 +75,36 @@ def test_listing_monitor_tallies_every_distinct_record(spark, data_root, tmp_pat
     records = listings.dedupe_listing_messages(spark, tables).where(F.col("topic") == "listings.incoming").count()
     assert feeds.agg(F.sum("records")).first()[0] == records
     assert hours.agg(F.sum("records")).first()[0] == records
+
+
+def test_project_outlier_job_reads_csv_files(spark, tmp_path):
+    # Made-up projects: all alike but for one with a hundred times the labor.
+    rows = [f"{i},1,0.5,100,{40 + i % 5},1000,{500 + i % 7},900,3,12" for i in range(60)]
+    rows += ["60,1,0.5,100,40,100000,90000,90000,3,12", "61,1,n/a,100,40,1000,500,900,3,12"]
+    header = "id,status,complete,duration,elapsed,estimated,actual,base,teams,tasks"
+    (tmp_path / "projects.csv").write_text("\n".join([header, *rows]) + "\n")
+    report = project_outliers.run(
+        spark, str(tmp_path / "projects.csv"), str(tmp_path / "report"), str(tmp_path / "rejected"), k=1
+    )
+    assert [r.projectid for r in report.collect()] == [60]
+    assert [r.projectid for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == [61]
+
+
+def test_price_job_trains_on_csv_and_takes_few_files_at_a_time(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lodestar.sources.house_history import read_house_table, write_history_csv
+
+    history, topic = str(tmp_path / "history.csv"), str(tmp_path / "topic")
+    write_history_csv(read_house_table(spark, f"{data_root}/sf0.001/house_history.parquet"), history)
+    messages = spark.read.parquet(f"{data_root}/sf0.001/listing_messages.parquet")
+    # One file per group of partitions, so later files hold records as old as the first.
+    messages.repartition(4, F.col("partition") % 4).write.parquet(topic)
+    out = str(tmp_path / "prices")
+    price_stream.main(["--history", history, "--records", topic, "--output", out, "--max-per-trigger", "1"])
+    priced = spark.read.parquet(f"{out}/predictions")
+    assert priced.select("batch_id").distinct().count() > 1
+    from lodestar.operators.listings import decode_listings
+    from lodestar.schemas import LISTINGS_TOPIC
+
+    assert priced.count() == decode_listings(messages).where(F.col("topic") == LISTINGS_TOPIC).count()

@@ -39,3 +39,17 @@ def test_current_projects_aggregate_is_hash_based_with_partial_step(spark, data_
 def test_listing_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(listings.late_listing_records(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp>" in text
+
+
+PARSING = [
+    listings.decode_listings,
+    listings.listing_quarantine,
+    listings.latest_listing_versions,
+    listings.approx_distinct_listings_per_feed,
+    listings.decode_listings_strict,
+]
+
+
+@pytest.mark.parametrize("query", PARSING, ids=lambda q: q.__name__)
+def test_each_payload_is_parsed_once(spark, data_root, query):
+    assert plan_text(query(spark, f"{data_root}/sf0.001")).count("from_json") == 1
