@@ -162,15 +162,15 @@ def _joined(values: pa.Array, kind: str, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), kind).reshape(len(values), width)
 
 
-def _likely_pairs(members: pa.StructArray, bucket: int, one_block: bool, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of members whose sketches allow the similarity and that are to be judged in this bucket."""
+def _likely_links(members: pa.StructArray, bucket: int, one_block: bool, similarity: float) -> np.ndarray:
+    """Which members may be linked to which later ones by their sketches, and are judged in this bucket."""
     sketches = _joined(members.field("sketch"), "u1", SKETCH)
     side = members.field("side").to_numpy()
     lists = members.field("buckets").to_pylist()
     buckets = np.full((len(lists), max(map(len, lists))), bucket)
     for row, own in enumerate(lists):
         buckets[row, : len(own)] = own
-    lefts, rights = [], []
+    pairs = np.zeros((len(members), len(members)), bool)
     for left in range(len(members) - 1):
         others = np.arange(left + 1, len(members))
         if not one_block:
@@ -182,10 +182,8 @@ def _likely_pairs(members: pa.StructArray, bucket: int, one_block: bool, similar
         likely = others[equal >= least * used]
         # Pairs that also share a lesser bucket are judged there.
         lesser = buckets[left][buckets[left] < bucket]
-        likely = likely[~np.isin(buckets[likely], lesser).any(axis=1)]
-        lefts.append(np.full(len(likely), left))
-        rights.append(likely)
-    return np.concatenate(lefts), np.concatenate(rights)
+        pairs[left, likely[~np.isin(buckets[likely], lesser).any(axis=1)]] = True
+    return pairs
 
 
 def _sift(similarity: float):
@@ -197,8 +195,8 @@ def _sift(similarity: float):
             for row in range(len(batch)):
                 members = batch.column("members")[row].values
                 one_block = batch.column("one")[row].as_py() == batch.column("other")[row].as_py()
-                pairs = _likely_pairs(members, batch.column("bucket")[row].as_py(), one_block, similarity)
-                chosen = np.unique(np.concatenate(pairs))
+                pairs = _likely_links(members, batch.column("bucket")[row].as_py(), one_block, similarity)
+                chosen = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
                 if len(chosen):
                     rows.append(np.full(len(chosen), row))
                     found.append(members.take(pa.array(chosen)))
@@ -220,30 +218,25 @@ def _judge(similarity: float):
             for row in range(len(batch)):
                 members = batch.column("members")[row].values
                 one_block = batch.column("one")[row].as_py() == batch.column("other")[row].as_py()
-                left, right = _likely_pairs(members, batch.column("bucket")[row].as_py(), one_block, similarity)
-                if not len(left):
+                linked = _likely_links(members, batch.column("bucket")[row].as_py(), one_block, similarity)
+                if not linked.any():
                     continue
                 sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in members.field("shingles")]
                 sizes = np.array([len(s) for s in sets])
-                common = _overlaps(sets)[left, right]
-                linked = common >= similarity * (sizes[left] + sizes[right] - common) - 1e-6
-                left, right = left[linked], right[linked]
+                for i, common in enumerate(_overlaps(sets)):
+                    linked[i] &= common >= similarity * (sizes[i] + sizes - common) - 1e-6
+                linked |= linked.T
                 weights = members.field("copies").to_numpy()
-                count = np.bincount(left, weights[right], len(members)) + np.bincount(right, weights[left], len(members))
+                count = [int(weights[others].sum()) for others in linked]
                 own = members.field("set").to_pylist()
-                group = np.argsort(np.argsort(np.array(own, object)))
-                by_rank = np.argsort(group)
-                while True:  # spread the least name along the links
-                    lower = np.minimum(group[left], group[right])
-                    spread = group.copy()
-                    np.minimum.at(spread, left, lower)
-                    np.minimum.at(spread, right, lower)
-                    if (spread == group).all():
-                        break
-                    group = spread
+                by_rank = sorted(range(len(own)), key=own.__getitem__)
+                group, before = np.argsort(by_rank), None
+                while before is None or (group != before).any():  # spread the least name along the links
+                    before = group
+                    group = np.array([group[others].min(initial=group[i]) for i, others in enumerate(linked)])
                 for i in np.flatnonzero(count):
                     names.append(own[i])
-                    links.append(int(count[i]))
+                    links.append(count[i])
                     groups.append(own[by_rank[group[i]]])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.binary()), pa.array(links, pa.int64()), pa.array(groups, pa.binary())], ["u", "links", "v"]
