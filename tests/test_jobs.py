@@ -78,13 +78,13 @@ def test_listing_monitor_tallies_every_distinct_record(spark, data_root, tmp_pat
 
 
 def test_project_outlier_job_reads_csv_files(spark, tmp_path):
-    # Made-up projects: all alike but for one with a hundred times the labor.
-    rows = [f"{i},1,0.5,100,{40 + i % 5},1000,{500 + i % 7},900,3,12" for i in range(60)]
-    rows += ["60,1,0.5,100,40,100000,90000,90000,3,12", "61,1,n/a,100,40,1000,500,900,3,12"]
+    # Made-up projects: small ones, large ones, and one that is far from both.
+    rows = [f"{i},1,0.5,100,{40 + i % 5},{1000 if i % 2 else 1000000},{500 + i % 7},900,3,12" for i in range(60)]
+    rows += ["60,1,0.5,100,40,50000,500,900,3,12", "61,1,n/a,100,40,1000,500,900,3,12"]
     header = "id,status,complete,duration,elapsed,estimated,actual,base,teams,tasks"
     (tmp_path / "projects.csv").write_text("\n".join([header, *rows]) + "\n")
     report = project_outliers.run(
-        spark, str(tmp_path / "projects.csv"), str(tmp_path / "report"), str(tmp_path / "rejected"), k=1
+        spark, str(tmp_path / "projects.csv"), str(tmp_path / "report"), str(tmp_path / "rejected"), k=2
     )
     assert [r.projectid for r in report.collect()] == [60]
     assert [r.projectid for r in spark.read.parquet(str(tmp_path / "rejected")).collect()] == [61]
