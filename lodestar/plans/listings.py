@@ -113,11 +113,19 @@ def score_listings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_prices(L.decode_listings(_messages(spark, tables_dir)), model).select(*DECODED_OUTPUT, "prediction")
 
 
+def _stated_prices(spark: SparkSession, tables_dir: str, *carried: str) -> DataFrame:
+    """Distinct listings-topic records with a stated price, the model's prediction and the ``carried`` columns."""
+    model = _fit_model(spark, tables_dir)
+    messages = _messages(spark, tables_dir).where(F.col("topic") == F.lit(LISTINGS_TOPIC))
+    decoded = L.decode_fields(messages).withColumn("feed", L.feed_name())
+    stated = decoded.where(F.col("field").isNull() & (F.col("price") > 0))
+    return predict_prices(L.dedupe_records(stated.select(*DECODED_OUTPUT, *carried)), model)
+
+
 def listing_price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stated price against the model's price for listings with a price on the listings topic."""
-    scored = score_listings_batch(spark, tables_dir)
-    stated = scored.where((F.col("topic") == F.lit(LISTINGS_TOPIC)) & (F.col("price") > 0))
-    return stated.select(*MESSAGE_KEY, "price", "prediction", (F.col("prediction") - F.col("price")).alias("gap"))
+    gap = (F.col("prediction") - F.col("price")).alias("gap")
+    return _stated_prices(spark, tables_dir).select(*MESSAGE_KEY, "price", "prediction", gap)
 
 
 def listing_price_gap_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,10 +137,8 @@ def listing_price_gap_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     over_priced the number whose stated price exceeds the prediction by more than
     30%. A feed far from zero lists systematically off-market prices.
     """
-    gaps = listing_price_gaps(spark, tables_dir)
-    keys = _messages(spark, tables_dir).select(*MESSAGE_KEY, L.feed_name().alias("feed")).distinct()
     rel = (F.col("prediction") - F.col("price")) / F.col("price")
-    per_feed = gaps.join(keys, MESSAGE_KEY).groupBy("feed")
+    per_feed = _stated_prices(spark, tables_dir, "feed").groupBy("feed")
     return per_feed.agg(
         F.count(F.lit(1)).alias("listings"),
         F.percentile_approx(rel, 0.5, 10000).alias("median_relative_gap"),
@@ -148,10 +154,11 @@ def price_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     from its usual level week after week says the market has left the sale history
     behind and the model needs a refit.
     """
-    gaps = listing_price_gaps(spark, tables_dir)
-    times = _messages(spark, tables_dir).select(*MESSAGE_KEY, "timestamp").distinct()
     rel = (F.col("prediction") - F.col("price")) / F.col("price")
-    weekly = gaps.join(times, MESSAGE_KEY).groupBy(F.date_trunc("week", "timestamp").alias("week_start"))
+    # Weeks start on Monday in UTC, whatever the session's time zone.
+    zone = F.current_timezone()
+    week = F.from_utc_timestamp(F.date_trunc("week", F.to_utc_timestamp("timestamp", zone)), zone)
+    weekly = _stated_prices(spark, tables_dir, "timestamp").groupBy(week.alias("week_start"))
     return weekly.agg(
         F.count(F.lit(1)).alias("listings"),
         F.percentile_approx(rel, 0.5, 10000).alias("median_relative_gap"),
