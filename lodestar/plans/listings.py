@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.operators import listings as L
 from lodestar.operators import outliers as O
@@ -176,16 +177,27 @@ def read_listing_stream_records(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(f"{base}/out")
 
 
-def write_listing_stream(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
-    """Decoded listings appended to a Parquet folder by a stream stopped and restarted.
+def write_listing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded listings appended to a Parquet folder by a stream that is stopped part-way and restarted.
 
-    Every run resumes from the same checkpoint; records are written exactly once.
+    The topic's records are laid out in several files, of which a micro-batch takes one.
+    The first run is stopped once it has written something; the second resumes from its
+    checkpoint and takes the rest. Each record is written exactly once.
     """
     base = new_work_folder(spark, "decoded-listings")
-    for _ in range(runs):
-        decoded = S.decoded_stream(_topic_stream(spark, tables_dir))
-        valid = decoded.where(F.col("field").isNull()).select(*DECODED_OUTPUT)
-        await_query(append_to_files(valid, f"{base}/out", f"{base}/checkpoint"))
+    records = _messages(spark, tables_dir).where(F.col("topic") == F.lit(LISTINGS_TOPIC))
+    records.repartition(6, "partition").write.parquet(f"{base}/topic")
+
+    def start(to_the_end: bool) -> StreamingQuery:
+        topic = read_listing_stream(spark, LISTINGS_TOPIC, path=f"{base}/topic", max_files_per_trigger=1)
+        valid = S.decoded_stream(topic).where(F.col("field").isNull()).select(*DECODED_OUTPUT)
+        return append_to_files(valid, f"{base}/out", f"{base}/checkpoint", available_now=to_the_end)
+
+    first = start(to_the_end=False)
+    while not first.recentProgress and not first.awaitTermination(1):
+        pass
+    first.stop()
+    await_query(start(to_the_end=True))
     return spark.read.parquet(f"{base}/out")
 
 

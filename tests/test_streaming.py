@@ -123,3 +123,20 @@ def test_stream_prices_equal_batch_prices(spark, data_root, same_rows):
     streamed = plans.stream_price_predictions(spark, tables).collect()
     batch = plans.score_listings_batch(spark, tables).where(F.col("topic") == LISTINGS_TOPIC).collect()
     same_rows(streamed, batch)
+
+
+def test_stopped_stream_resumes_where_it_was(spark, data_root, same_rows, monkeypatch):
+    from lodestar.plans import listings as plans
+
+    runs = []
+
+    def noted(*args, **options):
+        runs.append(append_to_files(*args, **options))
+        return runs[-1]
+
+    monkeypatch.setattr(plans, "append_to_files", noted)
+    written = plans.write_listing_stream(spark, f"{data_root}/sf0.001")
+    batch = plans.decode_listings(spark, f"{data_root}/sf0.001").where(F.col("topic") == LISTINGS_TOPIC)
+    same_rows(written.collect(), batch.collect())
+    # Both runs had records to write.
+    assert len(runs) == 2 and all(sum(p.numInputRows for p in run.recentProgress) > 0 for run in runs)
