@@ -53,3 +53,21 @@ def house_features(usable: DataFrame, id_col: str = "sale_id") -> DataFrame:
     Rows with the same sale_id are copies, so any one of them stands for the sale.
     """
     return usable.dropDuplicates([id_col]).select(id_col, feature_array().alias("features"), F.col(HOUSE_LABEL).alias("label"))
+
+
+def latest_sales(rows: DataFrame) -> DataFrame:
+    """One row per sale_id: its complete row with the latest recorded_at.
+
+    ``rows`` holds normalised sales with their recorded_at, which is NULL for the original
+    history and so gives way to any recorded row. An incomplete row never counts. Between
+    rows recorded at the same moment the larger values win, so the result does not depend on
+    the order or the portions in which rows are merged.
+    """
+    kept = ["recorded_at", *HOUSE_COLUMNS]
+    newest = F.max(F.struct(*kept)).alias("newest")
+    return usable_houses(rows).groupBy("sale_id").agg(newest).select("sale_id", *[F.col(f"newest.{c}").alias(c) for c in kept])
+
+
+def merge_sales(current: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Merge newly recorded raw sales and corrections into a table made by ``latest_sales``."""
+    return latest_sales(current.unionByName(normalize_houses(recorded).select(*current.columns)))

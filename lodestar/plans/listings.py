@@ -8,6 +8,7 @@ from lodestar.operators import listings as L
 from lodestar.operators import outliers as O
 from lodestar.operators.houses import house_features, normalize_houses, usable_houses
 from lodestar.operators.lateness import late_records
+from lodestar.operators.nearby import add_nearby_prices
 from lodestar.operators.pricing import fit_price_model, predict_prices
 from lodestar.schemas import HOUSE_FEATURES, LISTINGS_TOPIC, MESSAGE_KEY
 from lodestar.sinks.reports import write_quarantine
@@ -114,6 +115,14 @@ def score_listings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_prices(L.decode_listings(_messages(spark, tables_dir)), model).select(*DECODED_OUTPUT, "prediction")
 
 
+def nearby_sale_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each decoded listing record with the number and mean price of the sales within five kilometres."""
+    history = read_house_table(spark, table_path(tables_dir, "house_history"))
+    sales = usable_houses(normalize_houses(history)).dropDuplicates(["sale_id"]).select("latitude", "longitude", F.col("price").alias("label"))
+    listings = materialize(L.decode_listings(_messages(spark, tables_dir)).select(*MESSAGE_KEY, "price", "latitude", "longitude"), "listing-places")
+    return add_nearby_prices(listings, sales).select(*MESSAGE_KEY, "price", "sales", "mean_price")
+
+
 def _stated_prices(spark: SparkSession, tables_dir: str, *carried: str) -> DataFrame:
     """Distinct listings-topic records with a stated price, the model's prediction and the ``carried`` columns."""
     model = _fit_model(spark, tables_dir)

@@ -8,6 +8,7 @@ from lodestar.functions.stats import beyond_threshold
 from lodestar.functions.vectors import vector_text
 from lodestar.operators import outliers as O
 from lodestar.operators.clustering import fit_kmeans
+from lodestar.operators.outlier_history import report_changes
 from lodestar.operators.projects import (
     complete_rows,
     current_projects as latest_projects,
@@ -82,6 +83,29 @@ def fit_project_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "cluster INT, center ARRAY<DOUBLE>")
 
 
+CLUSTER_COUNTS = [2, 4, 6, 8, 10, 12]
+
+
+def choose_cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means fits of the current projects for several k: centres, total squared distance, smallest cluster.
+
+    The cost always falls with k; the k after which it falls slowly is a good choice. A very
+    small cluster is a group of outliers that the outlier report would not show.
+    """
+    features = materialize(current_projects(spark, tables_dir).select(*[c.alias(n) for c, n in zip(feature_coordinates(), PROJECT_FEATURES)]), "project-features")
+    rows = []
+    for k in CLUSTER_COUNTS:
+        fitted = fit_kmeans(features, PROJECT_FEATURES, k=k)
+        centres = [list(c) for c in dict.fromkeys(map(tuple, fitted))]
+        members = [F.count_if(F.col("cluster") == j) for j in range(len(centres))]
+        fit = O.assign_nearest(features, [F.col(c) for c in PROJECT_FEATURES], centres).agg(
+            F.coalesce(F.sum("distance"), F.lit(0.0)).alias("cost"), F.array_min(F.array(*members, F.count(F.lit(1)))).alias("smallest")
+        )
+        found = fit.first()
+        rows.append((k, centres, found["cost"], found["smallest"]))
+    return spark.createDataFrame(rows, "k INT, centers ARRAY<ARRAY<DOUBLE>>, cost DOUBLE, smallest BIGINT")
+
+
 def _fixed_assignment(spark: SparkSession, tables_dir: str):
     """Current projects with cluster and distance to the nearest of six fixed centres.
 
@@ -141,6 +165,28 @@ def project_outliers_fixed_centres(spark: SparkSession, tables_dir: str) -> Data
     return O.report(O.keep_outliers(scored, THRESHOLD), PROJECT_ID, point, centres)
 
 
+def explain_project_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nine rows per reported project: each field's value, that of its centre, and its share of the distance."""
+    scored, point, centres = _scored(spark, tables_dir)
+    centre = F.element_at(O.literal_centres(centres), F.col("cluster") + F.lit(1))
+    fields = F.array(
+        *[F.struct(F.lit(n).alias("field"), p.alias("value"), centre.getItem(i).alias("center_value")) for i, (n, p) in enumerate(zip(PROJECT_FEATURES, point))]
+    )
+    gap = F.col("value") - F.col("center_value")
+    share = F.when(F.col("distance") > 0, gap * gap / F.col("distance"))
+    rows = O.keep_outliers(scored, THRESHOLD).select(PROJECT_ID, "distance", F.inline(fields))
+    return rows.select(PROJECT_ID, "field", "value", "center_value", share.alias("share"))
+
+
+def project_outlier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which projects entered or left the fixed-centre outlier report with each export."""
+    parsed = read_project_exports(spark, tables_dir)
+    centres = O.lowest_id_centres(assemble_features(latest_projects(parsed)), PROJECT_ID, CENTRE_COUNT)
+    assigned = O.assign_nearest(complete_rows(parsed), feature_coordinates(), centres)
+    latest = assigned.groupBy("export_id", PROJECT_ID).agg(F.max_by("distance", "line_no").alias("distance"))
+    return report_changes(materialize(latest, "snapshot-distances"), THRESHOLD)
+
+
 def write_outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed-centre report written to a fresh Parquet folder (twice, replacing) and read back.
 
