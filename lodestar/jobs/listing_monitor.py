@@ -36,7 +36,8 @@ def run(
     """Start the per-feed and per-hour tallies; returns both StreamingQuery handles."""
 
     def decoded():
-        records = subscribe(spark, topic, bootstrap_servers, records_path, starting_offsets, max_per_trigger)
+        start = f"{output}/start"
+        records = subscribe(spark, topic, bootstrap_servers, records_path, starting_offsets, max_per_trigger, start)
         return S.decoded_stream(records)
 
     available_now = trigger is None
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers", help="Kafka brokers; without them --records is read")
     parser.add_argument("--records", help="folder of Parquet record files standing in for the topic")
     parser.add_argument("--trigger", help='processing-time trigger such as "5 minutes"; default: process what is there and stop')
-    parser.add_argument("--starting-offsets", default="earliest", help="earliest, latest or Kafka's JSON of offsets, for a first start")
+    parser.add_argument("--starting-offsets", default="earliest", help="earliest, latest, a time in ISO form or Kafka's JSON of offsets, for a first start")
     parser.add_argument("--max-per-trigger", type=int, help="records (Kafka) or files that one micro-batch takes at most")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("listing-monitor").getOrCreate()

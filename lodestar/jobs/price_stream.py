@@ -38,7 +38,7 @@ def run(
     bootstrap_servers: str | None = None,
     records_path: str | None = None,
     trigger: str | None = None,
-    starting_offsets: str = "earliest",
+    starting_offsets: str = "latest",
     max_per_trigger: int | None = None,
 ):
     """Start the scoring stream (priced listings and quarantine); returns its StreamingQuery."""
@@ -52,7 +52,7 @@ def run(
     model = fit_price_model(usable_houses(normalized))
     save_model(model, f"{output}/model")
 
-    records = subscribe(spark, topic, bootstrap_servers, records_path, starting_offsets, max_per_trigger)
+    records = subscribe(spark, topic, bootstrap_servers, records_path, starting_offsets, max_per_trigger, f"{output}/start")
     decoded = S.decoded_stream(records, with_payload=True)
     columns = [*MESSAGE_KEY, *DECODED_COLUMNS, "feed"]
     return S.price_and_quarantine(
@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers", help="Kafka brokers; without them --records is read")
     parser.add_argument("--records", help="folder of Parquet record files standing in for the topic")
     parser.add_argument("--trigger", help='processing-time trigger such as "1 minute"; default: process what is there and stop')
-    parser.add_argument("--starting-offsets", default="earliest", help="earliest, latest or Kafka's JSON of offsets, for a first start")
+    parser.add_argument("--starting-offsets", default="latest", help="earliest, latest, a time in ISO form or Kafka's JSON of offsets, for a first start")
     parser.add_argument("--max-per-trigger", type=int, help="records (Kafka) or files that one micro-batch takes at most")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("listing-prices").getOrCreate()

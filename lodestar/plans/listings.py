@@ -12,7 +12,7 @@ from lodestar.operators.nearby import add_nearby_prices
 from lodestar.operators.pricing import fit_price_model, predict_prices
 from lodestar.schemas import HOUSE_FEATURES, LISTINGS_TOPIC, MESSAGE_KEY
 from lodestar.sinks.reports import write_quarantine
-from lodestar.sources.house_history import read_house_table
+from lodestar.sources.house_history import read_house_table, write_history_csv
 from lodestar.sources.listing_messages import read_listing_stream, read_listing_table
 from lodestar.streaming import listing_streams as S
 from lodestar.streaming.runner import append_to_files, await_query, latest_state, write_changes
@@ -228,6 +228,25 @@ def stream_price_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/predictions").drop("batch_id")
 
 
+START = "2026-06-01T00:00:00+00:00"
+
+
+def price_listings_from_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price job as it is run on files: sales from a CSV file, listings from 1 June 2026 on.
+
+    In each partition delivery starts at the first record from that moment or later, and
+    every record after it counts, however old.
+    """
+    from lodestar.jobs.price_stream import run
+
+    base = new_work_folder(spark, "prices-from-position")
+    history = f"{base}/history.csv"
+    write_history_csv(read_house_table(spark, table_path(tables_dir, "house_history")), history)
+    records = table_path(tables_dir, "listing_messages")
+    await_query(run(spark, history, f"{base}/out", records_path=records, starting_offsets=START))
+    return spark.read.parquet(f"{base}/out/predictions").select(*MESSAGE_KEY, "price", "prediction")
+
+
 def listing_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming tally per feed of distinct records, decoded and rejected ones."""
     base = new_work_folder(spark, "feed-counts")

@@ -7,6 +7,10 @@ records the files it has consumed in the query checkpoint, as the Kafka source
 records offsets.
 """
 
+import datetime as dt
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +86,44 @@ def read_listing_stream(
     return subscribe_files(spark, path, topic, **options)
 
 
+def start_time(start: str) -> dt.datetime | None:
+    """The moment that ``start`` names in ISO form, UTC unless it says otherwise; None for other starts."""
+    try:
+        moment = dt.datetime.fromisoformat(start)
+    except ValueError:
+        return None
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
+def first_offsets(records: DataFrame, topic: str, start: str) -> DataFrame:
+    """``partition`` and its ``first`` offset to deliver, for a start at a time, "latest" or at given offsets.
+
+    A time stands for the smallest offset whose record is from that moment or later. Where
+    there is none, as for "latest", delivery starts after the last record there is. Given
+    offsets are Kafka's JSON, ``{"topic": {"0": 23}}``.
+    """
+    of_topic = records.where(F.col("topic") == F.lit(topic))
+    moment = start_time(start)
+    if moment is None and start != "latest":
+        given = [(int(partition), offset) for partition, offset in json.loads(start)[topic].items()]
+        return records.sparkSession.createDataFrame(given, "partition int, first bigint")
+    reached = F.col("timestamp") >= F.lit(moment) if moment else F.lit(False)
+    return of_topic.groupBy("partition").agg(
+        F.coalesce(F.min(F.when(reached, F.col("offset"))), F.max("offset") + 1).alias("first")
+    )
+
+
+def _kept_offsets(spark: SparkSession, path: str, topic: str, start: str, kept_at: str) -> dict[int, int]:
+    """First offsets by partition, decided when a job first starts and read again whenever it restarts."""
+    try:
+        known = spark.read.parquet(kept_at)
+    except AnalysisException:
+        # The job starts for the first time: the table does not exist.
+        first_offsets(read_listing_table(spark, path), topic, start).write.parquet(kept_at)
+        known = spark.read.parquet(kept_at)
+    return {r["partition"]: r["first"] for r in known.collect()}
+
+
 def subscribe(
     spark: SparkSession,
     topic: str,
@@ -89,14 +131,29 @@ def subscribe(
     path: str | None,
     starting_offsets: str = "earliest",
     max_per_trigger: int | None = None,
+    kept_at: str | None = None,
 ) -> DataFrame:
     """Subscribe as a job's options say: ``max_per_trigger`` bounds a micro-batch.
 
-    It counts records for Kafka and files for a folder of record files, which is always
-    read from its first file.
+    It counts records for Kafka and files for a folder of record files. ``starting_offsets``
+    is "earliest", "latest", a time in ISO form or Kafka's JSON of offsets. Kafka's checkpoint
+    remembers where a job started; for record files, the table ``kept_at`` does.
     """
+    moment = start_time(starting_offsets)
     if bootstrap_servers:
-        return read_listing_stream(
-            spark, topic, bootstrap_servers, starting_offsets=starting_offsets, max_offsets_per_trigger=max_per_trigger
-        )
-    return read_listing_stream(spark, topic, path=path, max_files_per_trigger=max_per_trigger)
+        start = {"starting_offsets": starting_offsets}
+        if moment:
+            after_last = {"startingOffsetsByTimestampStrategy": "latest"}
+            start = {"options": {"startingTimestamp": str(int(moment.timestamp() * 1000)), **after_last}}
+        return read_listing_stream(spark, topic, bootstrap_servers, max_offsets_per_trigger=max_per_trigger, **start)
+    records = read_listing_stream(spark, topic, path=path, max_files_per_trigger=max_per_trigger)
+    if starting_offsets == "earliest":
+        return records
+    if not kept_at:
+        raise ValueError("record files can only be read from their start without a place to keep the offsets")
+    first = _kept_offsets(spark, path, topic, starting_offsets, kept_at)
+    # One entry per partition of the topic; partitions that appear later count from their start.
+    before = F.lit(False)
+    for partition, offset in first.items():
+        before = before | ((F.col("partition") == partition) & (F.col("offset") < offset))
+    return records.where(~before)

@@ -77,3 +77,23 @@ def read_project_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", True)
         .csv(path)
     )
+
+
+def subscribe_exports(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Stream the raw lines of headered CSV exports from a folder, header lines left out.
+
+    Columns: export_id (the number at the end of the file's name), file, block (where in the
+    file the line's block begins) and line. Only files ending in a number and .csv are taken.
+    """
+    # No character separates cells here, so that each line stays whole.
+    reader = spark.readStream.schema("line string").option("header", True).option("sep", "\x01").option("quote", "")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    lines = reader.option("pathGlobFilter", "*[0-9].csv").csv(folder)
+    file = F.col("_metadata.file_path")
+    return lines.select(
+        F.regexp_extract(file, r"([0-9]+)\.csv$", 1).cast("bigint").alias("export_id"),
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "line",
+    )

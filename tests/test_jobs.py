@@ -24,6 +24,7 @@ def test_price_stream_job_prices_and_quarantines(spark, data_root, tmp_path):
             "--history", f"{data_root}/sf0.001/house_history.parquet",
             "--records", f"{data_root}/sf0.001/listing_messages.parquet",
             "--output", out,
+            "--starting-offsets", "earliest",
         ]
     )
     priced = spark.read.parquet(f"{out}/predictions")
@@ -101,7 +102,7 @@ def test_price_job_trains_on_csv_and_takes_few_files_at_a_time(spark, data_root,
     # One file per group of partitions, so later files hold records as old as the first.
     messages.repartition(4, F.col("partition") % 4).write.parquet(topic)
     out = str(tmp_path / "prices")
-    price_stream.main(["--history", history, "--records", topic, "--output", out, "--max-per-trigger", "1"])
+    price_stream.main(["--history", history, "--records", topic, "--output", out, "--max-per-trigger", "1", "--starting-offsets", "earliest"])
     priced = spark.read.parquet(f"{out}/predictions")
     assert priced.select("batch_id").distinct().count() > 1
     from lodestar.operators.listings import decode_listings
