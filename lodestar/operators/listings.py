@@ -153,12 +153,12 @@ def latest_versions(decoded: DataFrame) -> DataFrame:
     """Newest decodable record of each listingId, and how many distinct records it has.
 
     Newest is the latest timestamp, then the larger partition, then the larger
-    offset. Copies of a record are combined first; the per-listing aggregate then
+    offset, then the topic whose name comes last. Copies of a record are combined first; the per-listing aggregate then
     runs with map-side partial aggregation, so a hot listing costs one row per task.
     """
     accepted = decoded.where(F.col("field").isNull() & F.col(LISTING_ID).isNotNull())
     records = dedupe_records(accepted.select(LISTING_ID, *MESSAGE_KEY, "timestamp"))
-    order = F.struct("timestamp", "partition", "offset")
+    order = F.struct("timestamp", "partition", "offset", "topic")
     newest = F.max_by(F.struct("topic", "partition", "offset", "timestamp"), order)
     out = records.groupBy(LISTING_ID).agg(newest.alias("_newest"), F.count(F.lit(1)).alias("versions"))
     return out.select(
