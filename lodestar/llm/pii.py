@@ -21,13 +21,18 @@ CONTEXT_CHARACTERS = 40
 
 @dataclass(frozen=True)
 class Kind:
-    """``sign`` is a plain text or short pattern without which a text cannot hold the kind."""
+    """``sign`` is a plain text or short pattern without which a text cannot hold the kind.
+
+    The proposals of an ``overlapping`` kind are group 1 of its pattern, which consumes one
+    character only: a proposal that is not confirmed hides none that starts inside it.
+    """
 
     name: str
     pattern: str
     sign: str
     base_score: float
     context: str
+    overlapping: bool = False
 
 
 EMAIL = Kind(
@@ -40,8 +45,39 @@ EMAIL = Kind(
 IP = Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6, r"\bip\b|address|server|host|login")
 CARD = Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]{2}|[0-9][ -][0-9]", 0.8, "card|visa|credit|karte|carte|tarjeta")
 PHONE = Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.6, "phone|call|mobile|tel|fax|anruf")
+
+# Countries by the length of their account numbers, without spaces. The length tells where
+# a number ends if a word in capitals or another number follows.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBANS = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()
+)
 IBAN = Kind(
-    "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.9, "iban|account|konto|bank"
+    "iban",
+    rf"(?<![A-Za-z0-9])(?=({_IBANS})(?![A-Za-z0-9]))[A-Z]",
+    "[A-Z]{2}[0-9]{2}",
+    0.9,
+    "iban|account|konto|bank",
+    overlapping=True,
 )
 BASE_KINDS = (EMAIL, IP, CARD, PHONE)
 KINDS = (*BASE_KINDS, IBAN)
@@ -88,15 +124,19 @@ def _confirmed(kind: Kind, value: Column) -> Column:
 def find_spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind in a text that is not null, by start.
 
-    The texts between the proposals give the positions: a proposal starts after all
-    gaps and proposals before it.
+    The texts between the matches give the positions: a proposal starts after all
+    gaps and matches before it.
     """
-    gaps, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    gaps, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.overlapping)))
+
+    def consumed(value: Column) -> Column:
+        return F.lit(1) if kind.overlapping else F.length(value)
+
     placed = F.aggregate(
         F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value")),
         F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string,before:string>>").alias("spans")),
         lambda so_far, x: F.struct(
-            (so_far["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
+            (so_far["at"] + F.length(x["gap"]) + consumed(x["value"])).alias("at"),
             F.concat(
                 so_far["spans"],
                 F.array(

@@ -146,6 +146,25 @@ def test_masking_and_context(spark):
     assert scores["phone"] > pii.PHONE.base_score
 
 
+def test_account_numbers_end_at_their_length(spark):
+    # The well-known sample account numbers, in made-up sentences.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = {
+        "IBAN DE89370400440532013000 Bitte bald": "IBAN [iban] Bitte bald",
+        f"IBAN {british} Please pay": "IBAN [iban] Please pay",
+        f"IBAN {german} BIC COBADEFFXXX": "IBAN [iban] BIC COBADEFFXXX",
+        f"{german} 2024 A": "[iban] 2024 A",
+        f"\U0001f600 {german} {british} X": "\U0001f600 [iban] [iban] X",
+        # "NO12 345 DE89 3704" has the length of a Norwegian number.
+        f"NO12 345 {german}": "NO12 345 [iban]",
+        f"{german}1": f"{german}1",
+    }
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {r.text for r in pii.mask_personal_data(docs).collect()} == set(texts.values())
+    for r in pii.find_personal_data(docs).collect():
+        assert all(r.text[s.start : s.end] == s.value for s in r.pii)
+
+
 def test_nearest_codes_match_brute_force(spark):
     random_ = np.random.default_rng(4)
     codes = random_.integers(-(2**63), 2**63, 600)
