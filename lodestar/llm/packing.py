@@ -10,8 +10,9 @@ A null text counts as empty; every document, also an empty one, ends with the en
 """
 
 import json
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +32,51 @@ RANGE_TOKENS = 8_000_000
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-@lru_cache(maxsize=1)
-def byte_tokenizer(vocabulary: str):
+# tiktoken's split fails on about a million white-space characters in a row; this is well below.
+LONG_BLANK = 100_000
+_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{LONG_BLANK}}}")
+
+
+class ByteTokenizer:
     """The tokenizer of a byte-level BPE vocabulary given as the text of its JSON file.
 
     tiktoken merges bytes by the same ranks several times as fast as the library the
-    file was written for, and with the same ids.
+    file was written for, and with the same ids. Texts that it does not cover go to that
+    library: those with an added token such as an end mark, or with endless white space.
     """
-    import tiktoken
 
-    # The file spells the bytes that have no visible character as characters from 256 on.
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(visible)]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    model = json.loads(vocabulary)
-    special = {token["content"] for token in model.get("added_tokens", [])}
-    ranks = {
-        bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special
-    }
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, vocabulary: str):
+        import tiktoken
+
+        # The file spells the bytes that have no visible character as characters from 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in set(visible)]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        model = json.loads(vocabulary)
+        added = {token["content"]: token["id"] for token in model.get("added_tokens", [])}
+        ranks = {
+            bytes(byte_of[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in added
+        }
+        self.highest_id = max(*ranks.values(), *added.values())
+        self._added = list(added)
+        self._vocabulary = vocabulary
+        self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _library(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self._vocabulary)
+
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self._added) or len(text) >= LONG_BLANK and _LONG_BLANK.search(text):
+            return self._library.encode(text, add_special_tokens=False).ids
+        return self._fast.encode_ordinary(text)
+
+
+@lru_cache(maxsize=1)
+def byte_tokenizer(vocabulary: str) -> ByteTokenizer:
+    return ByteTokenizer(vocabulary)
 
 
 def hilbert_key(points: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
@@ -107,12 +134,12 @@ def tokenize(docs: DataFrame, vocabulary_path: str, text: str = "text", key: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_tokenizer(vocabulary.value)
-        stored = "<u2" if max(tokenizer.n_vocab, end_token) < 1 << 16 else "<u4"
+        stored = "<u2" if max(tokenizer.highest_id, end_token) < 1 << 16 else "<u4"
         for batch in batches:
             for first in range(0, len(batch), 64):
                 part = batch.slice(first, 64)
                 ids = [
-                    np.array([*tokenizer.encode_ordinary(value), end_token], np.uint32) for value in part.column("text").to_pylist()
+                    np.array([*tokenizer.encode(value), end_token], np.uint32) for value in part.column("text").to_pylist()
                 ]
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
                 places = _curve_places(np.concatenate(ids), ends)

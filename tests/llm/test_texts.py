@@ -67,8 +67,9 @@ def test_packing_keeps_every_token_once(spark, odd_docs, tokenizer_dir, monkeypa
     monkeypatch.setattr(packing, "RANGE_TOKENS", 40_000)
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    docs = odd_docs.withColumn("doc_id", F.monotonically_increasing_id())
+    # Made-up texts: an end mark inside a text, and more white space in a row than a split by backtracking can hold.
+    more = spark.createDataFrame([("One.<|endoftext|> Two.",), ("a" + " " * 1_000_100 + "b",)], "text string")
+    docs = odd_docs.unionByName(more, allowMissingColumns=True).withColumn("doc_id", F.monotonically_increasing_id())
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack(docs, path, length=256).collect():
         pieces[r.doc_id].append((r.start, np.frombuffer(r.tokens, "<u4").tolist()))
