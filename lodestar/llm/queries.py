@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm import (
+    collocations,
     exact_dedup,
     hamming_search,
     jaccard_join,
     language_id,
     line_dedup,
+    metric_join,
     packing,
     pii,
     quality,
@@ -125,3 +127,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", _in_fold(3, 1).alias("held_out"), quality.quality_score(docs, model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every vector the number of others with a cosine of 0.9 or more, and the smallest id that such links lead to."""
+    return metric_join.link_similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def strongest_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language of the documents."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

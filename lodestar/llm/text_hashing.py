@@ -114,6 +114,13 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, marks: bool = False, stems
     return Words(hashes.ravel(), hashes.shape[1] * np.searchsorted(begins, offsets))
 
 
+def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash each given span of bytes; spans don't overlap, and are in order."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((SMALL[data].astype(np.uint64) + np.uint64(1)) * _powers_of(_PRIME, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * _powers_of(_INVERSE, len(data))[begins])
+
+
 def hash_shingles(words: Words, size: int) -> Words:
     """Hash each run of ``size`` successive words; a shorter text is one shingle of all its words."""
     counts = np.diff(words.offsets)
