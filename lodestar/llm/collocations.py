@@ -31,10 +31,10 @@ from lodestar.llm.training_sample import bounded_sample
 from lodestar.workspace import materialize
 
 # Bytes of text that are counted at a time, and bytes that are split into words at a time.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 SLICE_BYTES = 1 << 20
 # Occurrences of phrases in a range, about.
-RANGE = 1 << 21
+RANGE = 1 << 20
 MOST_RANGES = 1 << 16
 SAMPLE = 1000
 
@@ -160,6 +160,19 @@ def _slices(text: bytes) -> Iterator[bytes]:
     yield text[begin:]
 
 
+def _blocks(slices: list[bytes]) -> Iterator[bytes]:
+    """Slices joined to blocks of about ``SLICE_BYTES``, with a break after each that keeps texts apart."""
+    waiting, size = [], 0
+    for piece in slices:
+        waiting.append(piece)
+        size += len(piece)
+        if size >= SLICE_BYTES:
+            yield b"\n".join([*waiting, b""])
+            waiting, size = [], 0
+    if waiting:
+        yield b"\n".join([*waiting, b""])
+
+
 def _split_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin, end and piece of each word."""
     kinds = _KINDS[data]
@@ -171,9 +184,7 @@ def _split_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count_shard(slices: list[bytes], longest: int) -> PhraseCounts:
     hashes, pieces, begins, ends, offset, piece = [], [], [], [], 0, 0
     joined = []
-    for at in range(0, len(slices), 256):
-        # A break after each slice keeps texts apart.
-        block = b"\n".join(slices[at : at + 256]) + b"\n"
+    for block in _blocks(slices):
         data = np.frombuffer(block, np.uint8)
         own_begins, own_ends, own_pieces = _split_words(data)
         hashes.append(hash_spans(data, own_begins, own_ends))
@@ -226,15 +237,13 @@ def _range_ends(texts: DataFrame, longest: int) -> np.ndarray:
 
 def _parts(longest: int, ends: np.ndarray):
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.string(), pa.int32(), pa.list_(pa.int32()), *[pa.binary()] * 4]
         for lang, counts in _shards(batches, longest):
-            rows = []
             for part, own in counts.cut(ends):
                 columns = [np.concatenate(own.labels), np.concatenate(own.sources).astype(np.int32), np.concatenate(own.weights).astype(np.int32)]
-                rows.append((lang, part, [len(level) for level in own.labels], *[c.tobytes() for c in columns], b" ".join(own.words)))
-            if rows:
-                kinds = [pa.string(), pa.int32(), pa.list_(pa.int32()), *[pa.binary()] * 4]
+                row = (lang, part, [len(level) for level in own.labels], *[c.tobytes() for c in columns], b" ".join(own.words))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
+                    [pa.array([value], kind) for value, kind in zip(row, kinds, strict=True)],
                     ["lang", "part", "states", "labels", "sources", "weights", "words"],
                 )
 
