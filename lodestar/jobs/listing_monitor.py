@@ -1,10 +1,10 @@
 """Streaming job: running tallies of the listings topic per feed and per hour.
 
-Two checkpointed update-mode aggregations over the same subscription: records
+Two checkpointed queries over the same subscription: records
 received, decoded and rejected per sending feed, and records and decoded records
 per whole UTC hour of their timestamp (late records
-count in their own hour). Each micro-batch writes its changed rows into its own
-folder of a change log; the current tallies are the latest row per key.
+count in their own hour). Each micro-batch writes the counts of its new records into a
+folder of its own; the current tallies are the sums over all of them.
 
 Run with spark-submit::
 
@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from lodestar.schemas import LISTINGS_TOPIC
 from lodestar.sources.listing_messages import subscribe
 from lodestar.streaming import listing_streams as S
-from lodestar.streaming.runner import latest_state, write_changes
+from lodestar.streaming.runner import to_batch_folders, totals, write_new_records
 
 
 def run(
@@ -40,26 +40,25 @@ def run(
         records = subscribe(spark, topic, bootstrap_servers, records_path, starting_offsets, max_per_trigger, start)
         return S.decoded_stream(records)
 
-    available_now = trigger is None
-    feeds = write_changes(
-        S.counts_by_feed(decoded()), f"{output}/feeds", f"{output}/checkpoints/feeds", available_now, trigger, "feed_tallies"
-    )
-    hours = write_changes(
-        S.hourly_counts(decoded()), f"{output}/hours", f"{output}/checkpoints/hours", available_now, trigger, "hour_tallies"
-    )
-    return feeds, hours
+    def start(name, count):
+        write = to_batch_folders(f"{output}/{name}s", count)
+        return write_new_records(
+            decoded(), write, f"{output}/checkpoints/{name}s", available_now=trigger is None, processing_time=trigger, name=f"{name}_tallies"
+        )
+
+    return start("feed", S.counts_by_feed), start("hour", S.hourly_counts)
 
 
 def current_tallies(spark: SparkSession, output: str):
-    """The current per-feed and per-hour tallies read from the change logs."""
-    feeds = latest_state(spark, f"{output}/feeds", ["feed"], ["records", "valid", "rejected"])
-    hours = latest_state(spark, f"{output}/hours", ["window_start"], ["records", "valid"])
+    """The current per-feed and per-hour tallies."""
+    feeds = totals(spark, f"{output}/feeds", "feed", ["records", "valid", "rejected"])
+    hours = totals(spark, f"{output}/hours", "window_start", ["records", "valid"])
     return feeds, hours
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--output", required=True, help="folder for change logs and checkpoints")
+    parser.add_argument("--output", required=True, help="folder for counts and checkpoints")
     parser.add_argument("--topic", default=LISTINGS_TOPIC)
     parser.add_argument("--bootstrap-servers", help="Kafka brokers; without them --records is read")
     parser.add_argument("--records", help="folder of Parquet record files standing in for the topic")

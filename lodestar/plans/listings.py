@@ -15,7 +15,7 @@ from lodestar.sinks.reports import write_quarantine
 from lodestar.sources.house_history import read_house_table, write_history_csv
 from lodestar.sources.listing_messages import read_listing_stream, read_listing_table
 from lodestar.streaming import listing_streams as S
-from lodestar.streaming.runner import append_to_files, await_query, latest_state, write_changes
+from lodestar.streaming.runner import append_to_files, await_query, read_batches, to_batch_folders, totals, write_new_records
 from lodestar.workspace import materialize, new_work_folder, table_path
 
 THRESHOLD = 2.0
@@ -200,14 +200,14 @@ def write_listing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     def start(to_the_end: bool) -> StreamingQuery:
         topic = read_listing_stream(spark, LISTINGS_TOPIC, path=f"{base}/topic", max_files_per_trigger=1)
         valid = S.decoded_stream(topic).where(F.col("field").isNull()).select(*DECODED_OUTPUT)
-        return append_to_files(valid, f"{base}/out", f"{base}/checkpoint", available_now=to_the_end)
+        return write_new_records(valid, to_batch_folders(f"{base}/out"), f"{base}/checkpoint", available_now=to_the_end)
 
     first = start(to_the_end=False)
     while not first.recentProgress and not first.awaitTermination(1):
         pass
     first.stop()
     await_query(start(to_the_end=True))
-    return spark.read.parquet(f"{base}/out")
+    return read_batches(spark, f"{base}/out")
 
 
 def stream_price_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,27 +250,31 @@ def price_listings_from_position(spark: SparkSession, tables_dir: str) -> DataFr
 def listing_counts_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming tally per feed of distinct records, decoded and rejected ones."""
     base = new_work_folder(spark, "feed-counts")
-    counts = S.counts_by_feed(S.decoded_stream(_topic_stream(spark, tables_dir)))
-    await_query(write_changes(counts, f"{base}/changes", f"{base}/checkpoint"))
-    return latest_state(spark, f"{base}/changes", ["feed"], ["records", "valid", "rejected"])
+    decoded = S.decoded_stream(_topic_stream(spark, tables_dir))
+    await_query(write_new_records(decoded, to_batch_folders(f"{base}/counts", S.counts_by_feed), f"{base}/checkpoint"))
+    return totals(spark, f"{base}/counts", "feed", ["records", "valid", "rejected"])
 
 
 def hourly_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming count of distinct and decodable records per hour of their timestamp."""
     base = new_work_folder(spark, "hourly-counts")
-    counts = S.hourly_counts(S.decoded_stream(_topic_stream(spark, tables_dir)))
-    await_query(write_changes(counts, f"{base}/changes", f"{base}/checkpoint"))
-    return latest_state(spark, f"{base}/changes", ["window_start"], ["records", "valid"])
+    decoded = S.decoded_stream(_topic_stream(spark, tables_dir))
+    await_query(write_new_records(decoded, to_batch_folders(f"{base}/counts", S.hourly_counts), f"{base}/checkpoint"))
+    return totals(spark, f"{base}/counts", "window_start", ["records", "valid"])
 
 
 def stream_price_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-feed count of priced listings and their mean predicted price."""
     base = new_work_folder(spark, "feed-prices")
     model = _fit_model(spark, tables_dir)
-    priced = S.priced_listings(S.decoded_stream(_topic_stream(spark, tables_dir)), model)
-    summary = S.price_summary_by_feed(priced)
-    await_query(write_changes(summary, f"{base}/changes", f"{base}/checkpoint"))
-    return latest_state(spark, f"{base}/changes", ["feed"], ["listings", "mean_prediction"])
+
+    def summary(decoded: DataFrame) -> DataFrame:
+        return S.price_summary_by_feed(S.priced_listings(decoded, model))
+
+    decoded = S.decoded_stream(_topic_stream(spark, tables_dir))
+    await_query(write_new_records(decoded, to_batch_folders(f"{base}/prices", summary), f"{base}/checkpoint"))
+    prices = totals(spark, f"{base}/prices", "feed", ["listings", "total_prediction"])
+    return prices.select("feed", "listings", (F.col("total_prediction") / F.col("listings")).alias("mean_prediction"))
 
 
 def flag_unusual_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,5 +290,5 @@ def flag_unusual_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     point = [F.col("features").getItem(i) for i in range(len(HOUSE_FEATURES))]
     stats = O.distance_stats(O.assign_nearest(sales, point, centres)).first()
     flagged = S.flag_unusual(S.decoded_stream(_topic_stream(spark, tables_dir)), centres, stats["mean"], stats["stddev"])
-    await_query(append_to_files(flagged, f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out")
+    await_query(write_new_records(flagged, to_batch_folders(f"{base}/out"), f"{base}/checkpoint"))
+    return read_batches(spark, f"{base}/out")

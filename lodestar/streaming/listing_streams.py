@@ -5,36 +5,28 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.functions.stats import beyond_threshold, zscore
 from lodestar.operators.listings import DECODED_COLUMNS, decode_fields, feed_name
 from lodestar.operators.outliers import assign_nearest
 from lodestar.operators.pricing import predict_prices
 from lodestar.schemas import HOUSE_FEATURES, MESSAGE_KEY
-
-
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Drop redelivered copies of records in a stream, however late they come.
-
-    There is no watermark: it would drop records that are late by more than its delay,
-    and a partition can be months behind. The price is state for every record seen, a
-    key of a few dozen bytes, which belongs in the RocksDB state store.
-    """
-    return records.dropDuplicates(MESSAGE_KEY)
+from lodestar.streaming.runner import write_new_records
 
 
 def decoded_stream(records: DataFrame, with_payload: bool = False) -> DataFrame:
-    """Distinct records of a stream with their decoded columns, feed and ``field``.
+    """Records of a stream with their decoded columns, feed and ``field``.
 
     ``field`` is NULL for records that decode and names the first failing field
     otherwise. ``with_payload`` keeps the raw value of the failing records only (for
-    a quarantine): payloads can run to kilobytes, and the deduplication shuffles
-    what it keeps, so records that decode travel without theirs.
+    a quarantine): payloads can run to kilobytes, and removing redelivered copies shuffles
+    what is kept, so records that decode travel without theirs. Copies are still there;
+    ``write_new_records`` drops them.
     """
     decoded = decode_fields(records).withColumn("feed", feed_name())
     payload = [F.when(F.col("field").isNotNull(), F.col("value")).alias("value")] if with_payload else []
-    keep = [*MESSAGE_KEY, "timestamp", "feed", *payload, *DECODED_COLUMNS, "listingId", "field"]
-    return distinct_records(decoded.select(*keep))
+    return decoded.select(*MESSAGE_KEY, "timestamp", "feed", *payload, *DECODED_COLUMNS, "listingId", "field")
 
 
 def priced_listings(decoded: DataFrame, model: PipelineModel) -> DataFrame:
@@ -59,40 +51,19 @@ class PriceAndQuarantine:
         self.columns = columns
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            priced = priced_listings(batch, self.model).select(*self.columns, "prediction")
-            priced.write.mode("overwrite").parquet(f"{self.predictions}/batch_id={batch_id}")
-            failed = quarantined_listings(batch)
-            failed.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        priced = priced_listings(batch, self.model).select(*self.columns, "prediction")
+        priced.write.mode("overwrite").parquet(f"{self.predictions}/batch_id={batch_id}")
+        quarantined_listings(batch).write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
 
 
 def price_and_quarantine(
-    decoded: DataFrame,
-    model: PipelineModel,
-    predictions: str,
-    quarantine: str,
-    checkpoint: str,
-    columns: list[str],
-    available_now: bool = True,
-    processing_time: str | None = None,
-):
-    """Start one stream that prices decodable listings and quarantines the rest.
-
-    ``decoded`` should come from ``decoded_stream(..., with_payload=True)``.
+    decoded: DataFrame, model: PipelineModel, predictions: str, quarantine: str, checkpoint: str, columns: list[str], **options
+) -> StreamingQuery:
+    """Start one stream that prices decodable listings and quarantines the rest, each record once.
+
+    ``decoded`` should come from ``decoded_stream(..., with_payload=True)``; ``options`` are those of ``write_batches``.
     """
-    writer = (
-        decoded.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(PriceAndQuarantine(model, predictions, quarantine, columns))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return write_new_records(decoded, PriceAndQuarantine(model, predictions, quarantine, columns), checkpoint, **options)
 
 
 def quarantined_listings(decoded: DataFrame) -> DataFrame:
@@ -117,10 +88,8 @@ def hourly_counts(decoded: DataFrame) -> DataFrame:
 
 
 def price_summary_by_feed(priced: DataFrame) -> DataFrame:
-    """Per feed: listings priced and their mean predicted price."""
-    return priced.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("listings"), F.avg("prediction").alias("mean_prediction")
-    )
+    """Per feed: listings priced and the sum of their predicted prices."""
+    return priced.groupBy("feed").agg(F.count(F.lit(1)).alias("listings"), F.sum("prediction").alias("total_prediction"))
 
 
 def flag_unusual(

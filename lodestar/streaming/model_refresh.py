@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.operators.houses import normalize_houses, usable_houses
 from lodestar.operators.pricing import fit_price_model, load_model, predict_prices, save_model
+from lodestar.streaming.runner import write_new_records
 
 REGISTRY_SCHEMA = "version BIGINT, path STRING, training_rows BIGINT, published_at TIMESTAMP"
 
@@ -94,12 +95,5 @@ class LatestModelScorer:
 def score_with_latest_model(
     listings: DataFrame, registry: str, target: str, checkpoint: str, columns: list[str], available_now: bool = True
 ) -> StreamingQuery:
-    """Start a stream that prices decoded listings with the newest model of the registry."""
-    writer = (
-        listings.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(LatestModelScorer(registry, target, columns))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start a stream that prices decoded listings with the newest model of the registry, each record once."""
+    return write_new_records(listings, LatestModelScorer(registry, target, columns), checkpoint, available_now=available_now)

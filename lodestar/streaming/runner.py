@@ -1,11 +1,13 @@
-"""Running streaming queries to completion and keeping the final state of aggregations."""
+"""Running streaming queries to completion, and adding up what their micro-batches count."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lodestar.streaming.seen_offsets import NewRecordsOnly
+
 BATCH_COL = "batch_id"
 
 
@@ -65,25 +67,16 @@ def start_sink(
     return writer.start(target) if target else writer.start()
 
 
-def write_changes(
-    aggregated: DataFrame,
-    target: str,
+def write_batches(
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, keeping each batch's changed rows.
-
-    Every micro-batch writes its updated rows into its own folder ``batch_id=N``,
-    replacing that folder if the batch is run again after a failure, so the change
-    log is exactly-once. ``latest_state`` reads the current aggregate back from it.
-    """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
-
-    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    """Call ``write`` with each micro-batch and its number."""
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -93,12 +86,32 @@ def write_changes(
     return writer.start()
 
 
-def latest_state(spark: SparkSession, target: str, key_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    """The current value of each key of a change log written by ``write_changes``.
+def write_new_records(records: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, **options) -> StreamingQuery:
+    """Call ``write`` with the records of each micro-batch that never came before, however late copies are.
 
-    Each key takes its row from the latest batch that updated it; the per-key
-    aggregate is combined map-side before the shuffle.
+    ``options`` are those of ``write_batches``.
     """
-    changes = spark.read.parquet(target)
-    latest = [F.max_by(F.col(c), F.col(BATCH_COL)).alias(c) for c in value_cols]
-    return changes.groupBy(*key_cols).agg(*latest)
+    return write_batches(records, NewRecordsOnly(write, f"{checkpoint}/seen-offsets"), checkpoint, **options)
+
+
+def to_batch_folders(target: str, change: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """A writer of micro-batches into folders ``batch_id=N`` of ``target``, changed by ``change`` before.
+
+    The folder is replaced if the batch is run again after a failure, so the output is
+    exactly-once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        change(batch).write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
+
+    return write
+
+
+def read_batches(spark: SparkSession, target: str) -> DataFrame:
+    """All rows that ``to_batch_folders`` has written."""
+    return spark.read.parquet(target).drop(BATCH_COL)
+
+
+def totals(spark: SparkSession, target: str, key: str, sums: Sequence[str]) -> DataFrame:
+    """The sums over all micro-batches of what each one counted for a key."""
+    return read_batches(spark, target).groupBy(key).agg(*[F.sum(c).alias(c) for c in sums])

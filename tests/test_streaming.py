@@ -10,7 +10,8 @@ from lodestar.operators import listings as L
 from lodestar.schemas import LISTINGS_TOPIC, MESSAGE_SCHEMA
 from lodestar.sources.listing_messages import subscribe_files
 from lodestar.streaming import listing_streams as S
-from lodestar.streaming.runner import append_to_files, await_query, latest_state, write_changes
+from lodestar.streaming.runner import await_query, read_batches, to_batch_folders, totals, write_new_records
+from lodestar.streaming.seen_offsets import NewRecordsOnly
 
 T0 = dt.datetime(2026, 3, 2, 0, 0)
 
@@ -79,12 +80,12 @@ def test_restarted_stream_writes_every_record_once(spark, tmp_path, record_folde
         add(i, part)
         decoded = S.decoded_stream(stream(spark, folder))
         valid = decoded.where(F.col("field").isNull()).select("topic", "partition", "offset", *L.DECODED_COLUMNS)
-        await_query(append_to_files(valid, out, checkpoint))
+        await_query(write_new_records(valid, to_batch_folders(out), checkpoint))
     # A run with nothing new adds nothing.
-    await_query(append_to_files(S.decoded_stream(stream(spark, folder)).where("field IS NULL").select(
-        "topic", "partition", "offset", *L.DECODED_COLUMNS), out, checkpoint))
+    await_query(write_new_records(S.decoded_stream(stream(spark, folder)).where("field IS NULL").select(
+        "topic", "partition", "offset", *L.DECODED_COLUMNS), to_batch_folders(out), checkpoint))
     expected = L.decode_listings(all_records(spark, parts)).where(F.col("topic") == LISTINGS_TOPIC)
-    same_rows(spark.read.parquet(out).collect(), expected.collect())
+    same_rows(read_batches(spark, out).collect(), expected.collect())
 
 
 def test_feed_and_hour_counts_match_batch(spark, tmp_path, record_folder, same_rows):
@@ -93,16 +94,16 @@ def test_feed_and_hour_counts_match_batch(spark, tmp_path, record_folder, same_r
     feed_log, hour_log = str(tmp_path / "feeds"), str(tmp_path / "hours")
     for i, part in enumerate(parts):
         add(i, part)
-        await_query(write_changes(S.counts_by_feed(S.decoded_stream(stream(spark, folder))), feed_log, str(tmp_path / "c1")))
-        await_query(write_changes(S.hourly_counts(S.decoded_stream(stream(spark, folder))), hour_log, str(tmp_path / "c2")))
+        await_query(write_new_records(S.decoded_stream(stream(spark, folder)), to_batch_folders(feed_log, S.counts_by_feed), str(tmp_path / "c1")))
+        await_query(write_new_records(S.decoded_stream(stream(spark, folder)), to_batch_folders(hour_log, S.hourly_counts), str(tmp_path / "c2")))
     batch = L.dedupe_records(L.decode_fields(all_records(spark, parts)).withColumn("feed", L.feed_name())).where(
         F.col("topic") == LISTINGS_TOPIC
     )
     valid = F.col("field").isNull()
     expected_feeds = batch.groupBy("feed").agg(F.count(F.lit(1)), F.count_if(valid), F.count_if(~valid))
-    same_rows(latest_state(spark, feed_log, ["feed"], ["records", "valid", "rejected"]).collect(), expected_feeds.collect())
+    same_rows(totals(spark, feed_log, "feed", ["records", "valid", "rejected"]).collect(), expected_feeds.collect())
     expected_hours = batch.groupBy(F.date_trunc("hour", "timestamp")).agg(F.count(F.lit(1)), F.count_if(valid))
-    same_rows(latest_state(spark, hour_log, ["window_start"], ["records", "valid"]).collect(), expected_hours.collect())
+    same_rows(totals(spark, hour_log, "window_start", ["records", "valid"]).collect(), expected_hours.collect())
 
 
 def test_quarantine_keeps_raw_value_and_field(spark, tmp_path, record_folder):
@@ -110,8 +111,8 @@ def test_quarantine_keeps_raw_value_and_field(spark, tmp_path, record_folder):
     for i, part in enumerate(batches()):
         add(i, part)
     out = str(tmp_path / "quarantine")
-    quarantine = S.quarantined_listings(S.decoded_stream(stream(spark, folder), with_payload=True))
-    await_query(append_to_files(quarantine, out, str(tmp_path / "c")))
+    decoded = S.decoded_stream(stream(spark, folder), with_payload=True)
+    await_query(write_new_records(decoded, to_batch_folders(out, S.quarantined_listings), str(tmp_path / "c")))
     got = {(r.offset, r.field, r.value) for r in spark.read.parquet(out).collect()}
     assert got == {(20, "value", b"<html>oops</html>"), (30, "houseAge", listing(30, houseAge=[1]))}
 
@@ -131,12 +132,35 @@ def test_stopped_stream_resumes_where_it_was(spark, data_root, same_rows, monkey
     runs = []
 
     def noted(*args, **options):
-        runs.append(append_to_files(*args, **options))
+        runs.append(write_new_records(*args, **options))
         return runs[-1]
 
-    monkeypatch.setattr(plans, "append_to_files", noted)
+    monkeypatch.setattr(plans, "write_new_records", noted)
     written = plans.write_listing_stream(spark, f"{data_root}/sf0.001")
     batch = plans.decode_listings(spark, f"{data_root}/sf0.001").where(F.col("topic") == LISTINGS_TOPIC)
     same_rows(written.collect(), batch.collect())
     # Both runs had records to write.
     assert len(runs) == 2 and all(sum(p.numInputRows for p in run.recentProgress) > 0 for run in runs)
+
+
+def test_a_batch_that_is_run_again_hands_on_the_same_records(spark, tmp_path):
+    """Also where the remembered offsets have just been united, and across the borders of bitmaps."""
+    given = []
+    once = NewRecordsOnly(lambda new, batch_id: given.append(sorted(r.offset for r in new.collect())), str(tmp_path / "seen"), unite_every=2)
+    offsets = [[0, 1, 7, 8, 32768, 32768], [32769, 1, 9], [5_000_000_000, 0, 10], [7, 11, 32769], [5_000_000_000, 12]]
+    wanted = [[0, 1, 7, 8, 32768], [9, 32769], [10, 5_000_000_000], [11], [12]]
+    for batch_id, own in enumerate(offsets):
+        batch = spark.createDataFrame([("t", 0, offset) for offset in own], "topic string, partition int, offset bigint")
+        once(batch, batch_id)
+        once(batch, batch_id)
+    assert given == [own for own in wanted for _ in range(2)]
+    # The same offsets of another partition or topic are other records.
+    others = spark.createDataFrame([("t", 1, 0), ("T", 0, 0), ("t", 0, 0)], "topic string, partition int, offset bigint")
+    once(others, 5)
+    assert given[-1] == [0, 0]
+
+
+def test_remembered_offsets_are_small(spark, tmp_path):
+    million = spark.range(1_000_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    NewRecordsOnly(lambda new, batch_id: None, str(tmp_path / "seen"))(million, 0)
+    assert sum(file.stat().st_size for file in (tmp_path / "seen").rglob("*.parquet")) < 200_000
