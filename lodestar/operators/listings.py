@@ -33,10 +33,10 @@ LISTING_ID = "listingId"
 
 # Every field is read as text: a JSON number arrives as its digits, a string as its
 # content, an array or object as its JSON text, so the numeric check below sees
-# each case. listingId is read as a variant to tell strings from other values.
+# each case.
 _FIELDS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in HOUSE_FEATURES + [HOUSE_LABEL]]
-    + [T.StructField(LISTING_ID, T.VariantType()), T.StructField(CORRUPT, T.StringType())]
+    + [T.StructField(LISTING_ID, T.StringType()), T.StructField(CORRUPT, T.StringType())]
 )
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -83,8 +83,10 @@ def decode_fields(messages: DataFrame) -> DataFrame:
         typed.append((truncate_to_int(number) if name in HOUSE_INT_FIELDS else number).alias(name))
     price_text = _field(HOUSE_LABEL)
     typed.append(F.when(price_text.isNull(), F.lit(0.0)).otherwise(json_number(price_text)).alias(HOUSE_LABEL))
-    listing = _field(LISTING_ID)
-    listing_id = F.when(F.schema_of_variant(listing) == "STRING", F.variant_get(listing, "$", "string"))
+    # Text that could be another JSON value is a string if a quote opens it in the payload.
+    other = _field(LISTING_ID).rlike(r"^(?:[-+.\d\[{]|true$|false$|NaN$|Infinity$)")
+    opening = F.regexp_extract("_text", rf"(?s)^.*(?<![\w]){LISTING_ID}[\"']?\s*:\s*(.)", 1)
+    listing_id = F.when(~other | opening.isin('"', "'"), _field(LISTING_ID))
     staged = parsed.select("*", payload_ok.alias("_ok"), *typed, listing_id.alias(LISTING_ID))
     fault = F.when(~F.col("_ok"), F.lit(PAYLOAD))
     for name in DECODED_COLUMNS:

@@ -9,6 +9,7 @@ from lodestar.operators import outliers as O
 from lodestar.operators.houses import house_features, normalize_houses, usable_houses
 from lodestar.operators.lateness import late_records
 from lodestar.operators.nearby import add_nearby_prices
+from lodestar.operators.offset_ranges import received_ranges
 from lodestar.operators.pricing import fit_price_model, predict_prices
 from lodestar.schemas import HOUSE_FEATURES, LISTINGS_TOPIC, MESSAGE_KEY
 from lodestar.sinks.reports import write_quarantine
@@ -175,6 +176,11 @@ def price_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def received_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken ranges of received offsets per topic partition, to find lost records and where to read again."""
+    return received_ranges(_messages(spark, tables_dir))
+
+
 # Streaming queries over the listings topic. Each runs until the records present are
 # consumed (an available-now trigger), then returns what its sink holds.
 

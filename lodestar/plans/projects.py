@@ -8,6 +8,7 @@ from lodestar.functions.stats import beyond_threshold
 from lodestar.functions.vectors import vector_text
 from lodestar.operators import outliers as O
 from lodestar.operators.clustering import fit_kmeans
+from lodestar.operators.density import outlier_factors
 from lodestar.operators.outlier_history import report_changes
 from lodestar.operators.projects import (
     complete_rows,
@@ -19,7 +20,7 @@ from lodestar.operators.projects import (
     rejected_rows,
 )
 from lodestar.schemas import PROJECT_COLUMNS, PROJECT_FEATURES, PROJECT_ID
-from lodestar.sinks.reports import write_quarantine, write_table
+from lodestar.sinks.reports import write_quarantine, write_report, write_table
 from lodestar.sources.project_exports import is_data_line, parse_export_lines, read_export_lines
 from lodestar.workspace import materialize, new_work_folder, table_path
 
@@ -193,8 +194,6 @@ def write_outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     The report, a small filtered share of the projects, is cached so that both
     writes reuse one computation.
     """
-    from lodestar.sinks.reports import write_report
-
     report = project_outliers_fixed_centres(spark, tables_dir).cache()
     target = new_work_folder(spark, "outlier-report")
     try:
@@ -377,3 +376,16 @@ def register_distance_functions(spark: SparkSession, tables_dir: str) -> DataFra
         assign_fixed_centres=assigned.select(PROJECT_ID, "cluster"),
         distance_stats=O.distance_stats(assigned),
     )
+
+
+def project_outliers_by_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects whose local outlier factor, over 20 neighbours, is more than two deviations from the mean.
+
+    Unlike the distance to a k-means centre, it also tells extreme projects that have a cluster to
+    themselves. The report is written to a folder and read back.
+    """
+    features = materialize(project_features(spark, tables_dir), "project-features")
+    scored = O.score_distances(features.join(outlier_factors(features), "features").select(PROJECT_ID, "factor"), "factor")
+    target = new_work_folder(spark, "density-outliers")
+    write_report(O.keep_outliers(scored, THRESHOLD), target)
+    return spark.read.parquet(target)

@@ -210,3 +210,16 @@ def test_sketches_merge_across_runs(spark, data_root):
     second = L.listing_id_sketches(decoded.where("offset % 2 = 1"))
     merged = {r.feed: r.listings for r in L.distinct_estimates(first.unionByName(second)).collect()}
     assert merged == whole
+
+
+LISTING_IDS = [
+    ('"L-5"', "L-5"), ("'L-5'", "L-5"), ('"123"', "123"), ('"{x}"', "{x}"), ('"true"', "true"), ('""', ""), ('"-1"', "-1"),
+    ("123", None), ("-1.5", None), ("true", None), ("null", None), ("[1]", None), ('{"a":1,"a":2}', None), ('{"a":"b"}', None),
+]
+
+
+def test_only_a_string_is_a_listing_id_and_none_rejects_a_record(spark):
+    """Also an object that repeats a name, which other readers refuse."""
+    payloads = [message(listingId=...)[:-1] + f', "listingId": {value}}}' for value, _ in LISTING_IDS]
+    found = L.decode_fields(records(spark, payloads)).orderBy("offset").collect()
+    assert [(r.field, r.listingId) for r in found] == [(None, wanted) for _, wanted in LISTING_IDS]
