@@ -11,12 +11,15 @@ The patterns repeat possessively and start only where a run of their characters
 starts, so their time is in proportion to the text even if it is one endless run.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARACTERS = 40
+SCAN_BLOCK = 256
+PAGE = 1024
 
 
 @dataclass(frozen=True)
@@ -121,6 +124,34 @@ def _confirmed(kind: Kind, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of an array the combination of all before it, starting with 0.
+
+    Extending an array copies it, so the array is cut into blocks that are extended by themselves.
+    """
+
+    def scan(own: Column, start: Column) -> Column:
+        done = F.aggregate(own, F.array(start), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+        return F.slice(done, F.lit(1), F.size(own))
+
+    def join(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda own: F.aggregate(own, F.lit(0), combine))
+        return F.flatten(
+            F.transform(F.arrays_zip(blocks.alias("own"), scan(totals, F.lit(0)).alias("start")), lambda x: scan(x["own"], x["start"]))
+        )
+
+    def cut(whole: Column) -> Column:
+        last = F.greatest(F.floor((F.size(whole) - 1) / SCAN_BLOCK).cast("int"), F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(whole, i * SCAN_BLOCK + 1, F.lit(SCAN_BLOCK)))
+
+    return _with(values, lambda whole: _with(cut(whole), join))
+
+
 def find_spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind in a text that is not null, by start.
 
@@ -132,36 +163,25 @@ def find_spans(text: Column, kind: Kind) -> Column:
     def consumed(value: Column) -> Column:
         return F.lit(1) if kind.overlapping else F.length(value)
 
-    placed = F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string,before:string>>").alias("spans")),
-        lambda so_far, x: F.struct(
-            (so_far["at"] + F.length(x["gap"]) + consumed(x["value"])).alias("at"),
-            F.concat(
-                so_far["spans"],
-                F.array(
-                    F.struct(
-                        (so_far["at"] + F.length(x["gap"])).alias("start"),
-                        x["value"].alias("value"),
-                        F.right(x["gap"], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-                    )
-                ),
-            ).alias("spans"),
-        ),
-        lambda so_far: so_far["spans"],
-    )
-    spans = F.transform(
-        F.filter(placed, lambda s: _confirmed(kind, s["value"])),
-        lambda s: F.struct(
-            F.lit(kind.name).alias("kind"),
-            s["start"].alias("start"),
-            (s["start"] + F.length(s["value"])).alias("end"),
-            s["value"].alias("value"),
-            F.when(F.lower(s["before"]).rlike(kind.context), F.lit((1 + kind.base_score) / 2)).otherwise(kind.base_score).alias("score"),
-        ),
-    )
+    def place(proposals: Column) -> Column:
+        before = _before_each(F.transform(proposals, lambda x: F.length(x["gap"]) + consumed(x["value"])), lambda a, b: a + b)
+        return F.transform(
+            F.filter(F.arrays_zip(proposals.alias("own"), before.alias("at")), lambda x: _confirmed(kind, x["own"]["value"])),
+            lambda x: F.struct(
+                F.lit(kind.name).alias("kind"),
+                (x["at"] + F.length(x["own"]["gap"])).alias("start"),
+                (x["at"] + F.length(x["own"]["gap"]) + F.length(x["own"]["value"])).alias("end"),
+                x["own"]["value"].alias("value"),
+                F.when(F.lower(F.right(x["own"]["gap"], F.lit(CONTEXT_CHARACTERS))).rlike(kind.context), F.lit((1 + kind.base_score) / 2))
+                .otherwise(kind.base_score)
+                .alias("score"),
+            ),
+        )
+
+    # The last gap is behind the last match.
+    proposals = _with(found, lambda values: F.arrays_zip(F.slice(gaps, F.lit(1), F.size(values)).alias("gap"), values.alias("value")))
     possible = F.contains(text, F.lit(kind.sign)) if len(kind.sign) == 1 else text.rlike(kind.sign)
-    return F.when(possible, spans).otherwise(F.array().cast(SPAN))
+    return F.when(possible, _with(proposals, place)).otherwise(F.array().cast(SPAN))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "pii") -> DataFrame:
@@ -176,34 +196,31 @@ def mask_personal_data(docs: DataFrame, text: str = "text", least_score: float =
     Overlapping spans are masked as one, under the kind of the first. Other columns and
     null texts stay as they are.
     """
-    merged = F.aggregate(
-        F.array_sort(F.transform(F.filter("_pii", lambda s: s["score"] >= least_score), lambda s: F.struct(s["start"], s["end"], s["kind"]))),
-        F.array().cast("array<struct<start:int,end:int,kind:string>>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (s["start"] < F.try_element_at(done, F.lit(-1))["end"]),
-            F.concat(
-                F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                F.array(
-                    F.struct(
-                        F.try_element_at(done, F.lit(-1))["start"].alias("start"),
-                        F.greatest(F.try_element_at(done, F.lit(-1))["end"], s["end"]).alias("end"),
-                        F.try_element_at(done, F.lit(-1))["kind"].alias("kind"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))),
-    )
-    ends = F.concat(F.array(F.lit(0)), F.transform("_masks", lambda m: m["end"]))
-    parts = F.transform(
-        "_masks",
-        lambda m, i: F.concat(
-            F.substring(F.col(text), F.get(ends, i) + 1, m["start"] - F.get(ends, i)), F.lit("["), m["kind"], F.lit("]")
-        ),
-    )
-    masked = F.concat(F.array_join(parts, ""), F.substring(F.col(text), F.element_at(ends, -1) + 1, F.length(text)))
+    spans = F.array_sort(F.transform(F.filter("_pii", lambda s: s["score"] >= least_score), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+    def merge(own: Column) -> Column:
+        """From where text is kept, and start and kind, of each run of overlapping spans; and a last entry for the rest of the text."""
+        reached = _before_each(F.transform(own, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        first = F.filter(F.arrays_zip(own.alias("span"), reached.alias("after")), lambda x: x["span"]["start"] >= x["after"])
+        runs = F.transform(first, lambda x: F.struct(x["after"].alias("after"), x["span"]["start"].alias("start"), x["span"]["kind"].alias("kind")))
+        rest = F.struct(F.array_max(F.transform(own, lambda s: s["end"])).alias("after"), F.length(text).alias("start"), F.lit(None).cast("string").alias("kind"))
+        return F.concat(runs, F.array(rest))
+
+    def write(pages: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            page = F.floor(start / PAGE).cast("int")
+            near = F.array_join(F.slice(pages, page + 1, F.floor(end / PAGE).cast("int") - page + 1), "")
+            return F.substring(near, start - page * PAGE + 1, end - start)
+
+        return F.array_join(
+            F.transform("_runs", lambda r: F.concat(between(r["after"], r["start"]), F.coalesce(F.concat(F.lit("["), r["kind"], F.lit("]")), F.lit("")))), ""
+        )
+
+    # Finding a place in a text takes time in proportion to its length, so it is looked for on short pages.
+    pages = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
     return (
         find_personal_data(docs, text, "_pii")
-        .withColumn("_masks", merged)
-        .withColumn(text, F.when(F.size("_masks") > 0, masked).otherwise(F.col(text)))
+        .withColumn("_runs", F.when(F.size(spans) > 0, _with(spans, merge)))
+        .withColumn(text, F.when(F.col("_runs").isNotNull(), _with(pages, write)).otherwise(F.col(text)))
         .select(*docs.columns)
     )

@@ -180,3 +180,23 @@ def test_nearest_codes_match_brute_force(spark):
         apart = np.bitwise_count((codes ^ codes[query]).view(np.uint64)).tolist()
         assert found[query] == sorted((d, i) for i, d in enumerate(apart) if i != query)[:7]
     assert hamming_search.nearest_codes(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_texts_with_very_many_matches(spark):
+    """Made-up texts: a long table of numbers, and a list of addresses, some of which overlap other data."""
+    numbers = " ".join(str(i % 90 + 10) for i in range(50_000))
+    addresses = [f"é user{i}@mail.example" + f" +49 30 {1_000_000 + i}@x.example" * (i % 50 == 0) for i in range(3_000)]
+    docs = spark.createDataFrame([(1, numbers), (2, "\U0001f600".join(addresses))], "doc_id int, text string")
+    found = {r.doc_id: r for r in pii.find_personal_data(docs).collect()}
+    assert not found[1].pii
+    emails = [(s.start, s.end) for s in found[2].pii if s.kind == "email"]
+    assert emails == [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", found[2].text)]
+    masked, at, text = "", 0, found[2].text
+    spans = sorted((s.start, s.end, s.kind) for s in found[2].pii)
+    while spans:
+        start, end, kind = spans.pop(0)
+        while spans and spans[0][0] < end:
+            end = max(end, spans.pop(0)[1])
+        masked, at = masked + text[at:start] + f"[{kind}]", end
+    hidden = {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()}
+    assert hidden == {1: numbers, 2: masked + text[at:]}
