@@ -1,8 +1,8 @@
 """Drop boilerplate lines: those found on a large share of a site's pages.
 
 A page's lines are the texts between its block elements. A line is boilerplate on a host
-if more than ``ratio`` of the host's pages hold it (menus, footers, notices), counting each
-page once. Hosts with few pages say nothing about what is usual there, so a line must
+if more than ``ratio`` of the host's pages hold it (menus, footers, notices). Pages with the
+same lines count as one, so an article stored under many addresses keeps its text. Hosts with few pages say nothing about what is usual there, so a line must
 also be on ``least_pages`` pages. Everything is built-in column expressions.
 
 A host has few boilerplate lines however many pages it has: with an average of n
@@ -35,9 +35,10 @@ def page_lines(html: Column) -> Column:
 
 def boilerplate(lines: DataFrame, ratio: float = 0.05, least_pages: int = 5) -> DataFrame:
     """``site`` and the hashes of its boilerplate lines; ``lines`` has ``site`` and an array ``lines``."""
-    pages = lines.groupBy("site").agg(F.count("*").alias("pages"))
+    different = lines.select("site", F.array_sort(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("lines")).distinct()
+    pages = different.groupBy("site").agg(F.count("*").alias("pages"))
     holding = (
-        lines.select("site", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))
+        different.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("holding"))
         .where(F.col("holding") >= least_pages)

@@ -121,6 +121,18 @@ def test_usual_lines_go_and_others_stay(spark):
     assert line_dedup.drop_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    """Made-up site of 60 pages, twelve of which hold the same article, against plain counting."""
+    rows = [(i, f"https://a.example/{i}", f"<p>Menu</p><p>{'Article' if i < 12 else f'Own {i}'}</p><p>{'Tail' if i % 12 < 2 else 'x' * i}</p>") for i in range(60)]
+    rows += [(100 + i, f"https://a.example/c{i}", "<p>Menu</p><p>Copied article</p>") for i in range(12)]
+    found = {r.page_id: r.clean_text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    lines = {key: re.findall("<p>(.*?)</p>", html) for key, _, html in rows}
+    pages = {frozenset(own) for own in lines.values()}
+    usual = {line for page in pages for line in page if sum(line in p for p in pages) > max(0.05 * len(pages), 4)}
+    assert found == {key: "\n".join(line for line in own if line not in usual) for key, own in lines.items()}
+    assert found[105] == "Copied article" and "Menu" in usual
+
+
 def test_pipeline_keeps_clean_documents(spark, odd_docs, data_root):
     import corpus_pipeline
 
