@@ -9,6 +9,7 @@ from lodestar.functions.vectors import vector_text
 from lodestar.operators import outliers as O
 from lodestar.operators.clustering import fit_kmeans
 from lodestar.operators.density import outlier_factors
+from lodestar.operators.drift import drift_from_earlier, field_sketches
 from lodestar.operators.outlier_history import report_changes
 from lodestar.operators.projects import (
     complete_rows,
@@ -389,3 +390,12 @@ def project_outliers_by_density(spark: SparkSession, tables_dir: str) -> DataFra
     target = new_work_folder(spark, "density-outliers")
     write_report(O.keep_outliers(scored, THRESHOLD), target)
     return spark.read.parquet(target)
+
+
+def export_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export and feature: the number of values, and how far they are from those of all earlier exports.
+
+    A gap near 1 tells of shifted columns or changed units before they distort the clusters.
+    """
+    sketches = materialize(field_sketches(read_project_exports(spark, tables_dir), "export_id", PROJECT_FEATURES), "field-sketches")
+    return drift_from_earlier(sketches, "export_id")
