@@ -31,7 +31,7 @@ from lodestar.llm.training_sample import bounded_sample
 from lodestar.workspace import materialize
 
 # Bytes of text that are counted at a time, and bytes that are split into words at a time.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 SLICE_BYTES = 1 << 20
 # Occurrences of phrases in a range, about.
 RANGE = 1 << 20
