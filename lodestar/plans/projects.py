@@ -21,6 +21,7 @@ from lodestar.operators.projects import (
     rejected_rows,
 )
 from lodestar.schemas import PROJECT_COLUMNS, PROJECT_FEATURES, PROJECT_ID
+from lodestar.sinks.project_versions import describe_versions, publish_days
 from lodestar.sinks.reports import write_quarantine, write_report, write_table
 from lodestar.sources.project_exports import is_data_line, parse_export_lines, read_export_lines
 from lodestar.workspace import materialize, new_work_folder, table_path
@@ -399,3 +400,16 @@ def export_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     sketches = materialize(field_sketches(read_project_exports(spark, tables_dir), "export_id", PROJECT_FEATURES), "field-sketches")
     return drift_from_earlier(sketches, "export_id")
+
+
+def publish_project_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A version of the current projects for each UTC day with exports, and what each one changed.
+
+    The versions are published one after the other would be in daily runs, but from a single pass over the exports.
+    """
+    folder = new_work_folder(spark, "project-versions")
+    day = F.to_date(F.to_utc_timestamp("exported_at", F.current_timezone()))
+    lines = _lines(spark, tables_dir)
+    days = sorted(row[0] for row in lines.select(day).distinct().collect())
+    publish_days(parse_export_lines(lines, keep=("exported_at",)).withColumn("day", day), days, folder)
+    return describe_versions(spark, folder)
