@@ -16,6 +16,8 @@ address names no host form one site.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.workspace import materialize
+
 _UNSEEN = r"(?is)<(script|style|template)\b.*?</\1\s*>|<!--.*?-->"
 _BREAKS = r"(?i)</?(?:p|div|li|ul|ol|br|hr|h[1-6]|tr|td|th|table|nav|header|footer|article|section|aside|main|title|head|body|html|form|option|blockquote|pre)\b[^>]*>"
 _TAGS = "<[^>]*>"
@@ -35,7 +37,9 @@ def page_lines(html: Column) -> Column:
 
 def boilerplate(lines: DataFrame, ratio: float = 0.05, least_pages: int = 5) -> DataFrame:
     """``site`` and the hashes of its boilerplate lines; ``lines`` has ``site`` and an array ``lines``."""
-    different = lines.select("site", F.array_sort(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("lines")).distinct()
+    hashes = F.array_sort(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))))
+    # Written, as both counts below would take all pages apart again.
+    different = materialize(lines.select("site", hashes.alias("lines")).distinct(), "page-lines")
     pages = different.groupBy("site").agg(F.count("*").alias("pages"))
     holding = (
         different.select("site", F.explode("lines").alias("line"))
