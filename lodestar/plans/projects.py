@@ -6,6 +6,7 @@ from pyspark.sql.window import Window
 
 from lodestar.functions.stats import beyond_threshold
 from lodestar.functions.vectors import vector_text
+from lodestar.jobs import project_centres
 from lodestar.operators import outliers as O
 from lodestar.operators.clustering import fit_kmeans
 from lodestar.operators.density import outlier_factors
@@ -24,9 +25,12 @@ from lodestar.schemas import PROJECT_COLUMNS, PROJECT_FEATURES, PROJECT_ID
 from lodestar.sinks.project_versions import describe_versions, publish_days
 from lodestar.sinks.reports import write_quarantine, write_report, write_table
 from lodestar.sources.project_exports import is_data_line, parse_export_lines, read_export_lines
+from lodestar.streaming.cluster_centres import latest_centres
+from lodestar.streaming.runner import await_query
 from lodestar.workspace import materialize, new_work_folder, table_path
 
 CENTRE_COUNT = 6
+EXPORT_FILES = 6
 THRESHOLD = 2.0
 
 
@@ -86,6 +90,19 @@ def fit_project_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "cluster INT, center ARRAY<DOUBLE>")
 
 
+def update_project_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six k-means centres of all export rows, kept up to date export by export.
+
+    The exports are laid out as a folder of files, each with whole exports, which a stream takes one by one.
+    """
+    base = new_work_folder(spark, "project-centres")
+    lines = _lines(spark, tables_dir).select("export_id", "line_no", "line")
+    lines.repartition(EXPORT_FILES, "export_id").write.parquet(f"{base}/exports")
+    arriving = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/exports")
+    await_query(project_centres.follow(arriving, f"{base}/centres", CENTRE_COUNT))
+    return latest_centres(spark, f"{base}/centres")
+
+
 CLUSTER_COUNTS = [2, 4, 6, 8, 10, 12]
 
 
