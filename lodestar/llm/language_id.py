@@ -4,8 +4,12 @@ A text is the average of the embeddings of its subwords (runs of three and four
 inside a word, word ends included), each found by hashing; a linear softmax turns the
 average into a probability per language. Training is stochastic gradient descent in
 numpy on a bounded sample of labelled texts. Part of that sample calibrates the
-softmax: a temperature fits the probabilities to the observed accuracy, and the
-rejection threshold is set so that few correctly labelled texts would be rejected.
+softmax: a temperature fits the probabilities to the observed accuracy.
+
+A softmax is sure of itself on texts of languages that it never saw, so rejection has a
+measure of its own: how common a text's subwords are in the language that uses each of them
+most. Texts that mix learned languages stay familiar by it. The threshold comes from leaving
+out each learned language in turn, which shows how unfamiliar an unknown one looks.
 
 A text that is null or has no letter is in language ``und`` with score 0, and rejected.
 """
@@ -28,12 +32,17 @@ _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores`` holds the product of each bucket's embedding and the softmax weights."""
+    """``scores`` holds the product of each bucket's embedding and the softmax weights.
+
+    ``familiar`` is the logarithm of each bucket's share in the language where it is largest. A text
+    is rejected if its mean is below ``threshold``.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float
+    familiar: np.ndarray
     threshold: float
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
@@ -66,6 +75,45 @@ def _subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return (mix(buckets[order]) % np.uint64(BUCKETS)).astype(np.int32), np.searchsorted(places[order], offsets)
 
 
+def _familiarity(counts: np.ndarray) -> np.ndarray:
+    """Logarithm of each bucket's largest share; ``counts`` has a row per language."""
+    smooth = counts + 0.5
+    return np.log((smooth / smooth.sum(axis=1, keepdims=True)).max(axis=0)).astype(np.float32)
+
+
+def _means(familiar: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+    return np.array([familiar[t].mean() for t in texts if len(t)])
+
+
+def learn_familiar(
+    fitted: list[np.ndarray], classes: np.ndarray, held: list[np.ndarray], rejected_share: float
+) -> tuple[np.ndarray, float]:
+    """How familiar each bucket is, and the mean below which a text is rejected.
+
+    The threshold lies two thirds of the way from the texts held back to those of the left-out
+    language that looks least foreign, but never so high that more than ``rejected_share`` of
+    the texts held back are rejected. With a single language only the latter counts.
+    """
+    languages = int(classes.max()) + 1
+    counts = np.zeros((languages, BUCKETS))
+    for text, language in zip(fitted, classes, strict=True):
+        counts[language] += np.bincount(text, minlength=BUCKETS)
+    familiar = _familiarity(counts)
+    known = _means(familiar, held)
+    if not len(known):
+        return familiar, -np.inf
+    threshold = np.quantile(known, rejected_share)
+    foreign = []
+    for language in range(languages if languages > 1 else 0):
+        others = _familiarity(np.delete(counts, language, axis=0))
+        left_out = _means(others, [t for t, c in zip(fitted, classes, strict=True) if c == language])
+        if len(left_out):
+            foreign.append(np.median(left_out))
+    if foreign:
+        threshold = min(threshold, (np.median(known) + 2 * max(foreign)) / 3)
+    return familiar, float(threshold)
+
+
 def train(
     features: list[np.ndarray], labels: list[str], dimensions: int = 8, epochs: int = 4, seed: int = 7,
     rejected_share: float = 0.001,
@@ -73,7 +121,7 @@ def train(
     """Fit the embeddings and the softmax on texts given as arrays of subword buckets.
 
     A fifth of the texts only calibrates. ``rejected_share`` is the largest share of
-    them, among those labelled correctly, that the rejection threshold may turn away.
+    them that the rejection threshold may turn away.
     """
     languages = sorted(set(labels))
     classes = np.searchsorted(languages, labels)
@@ -111,13 +159,10 @@ def train(
         -np.log(np.maximum(softmax(logits / t)[np.arange(len(truth)), truth], 1e-12)).mean() for t in temperatures
     ]
     temperature = float(temperatures[int(np.argmin(losses))])
-    probable = softmax(logits / temperature)
-    right = probable.max(axis=1)[probable.argmax(axis=1) == truth]
-    lowest = float(np.quantile(right, rejected_share)) if len(right) else 0.0
-    # A text of unknown subwords scores about even between all languages; no more than
-    # near that is asked of any text, so that texts of mixed languages stay.
-    threshold = min(lowest, 1.4 / len(languages))
-    return LanguageModel(languages, scores, bias, temperature, threshold)
+    familiar, threshold = learn_familiar(
+        [features[i] for i in fitted], classes[fitted], [features[i] for i in calibrating], rejected_share
+    )
+    return LanguageModel(languages, scores, bias, temperature, familiar, threshold)
 
 
 def _letters(text: str) -> F.Column:
@@ -136,7 +181,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     letters = chosen.select(F.col(lang).cast("string").alias("label"), _letters(text).alias("text")).where("text <> ''")
     features, labels = collect_features(letters, _subwords)
     if not features:
-        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.5)
+        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, np.zeros(BUCKETS, np.float32), 0.0)
     return train(features, [str(label) for label in labels])
 
 
@@ -153,7 +198,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     def predict(letters: pa.Array) -> pa.Array:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
-        best, score = [], []
+        best, score, familiar = [], [], []
         for _, data, offsets in text_blocks(letters):
             buckets, ends = _subwords(data, offsets)
             sizes = np.diff(ends)
@@ -162,9 +207,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             blank = np.diff(offsets) == 0
             best.append(np.where(blank, len(known.languages), probable.argmax(axis=1)))
             score.append(np.where(blank, 0.0, probable.max(axis=1)))
+            familiar.append(row_sums(known.familiar[buckets], ends) / np.maximum(sizes, 1) >= known.threshold)
         chosen = np.concatenate(best) if best else np.zeros(0, int)
         sure = np.concatenate(score) if score else np.zeros(0)
-        accepted = (chosen < len(known.languages)) & (sure >= known.threshold)
+        accepted = (chosen < len(known.languages)) & (np.concatenate(familiar) if familiar else np.zeros(0, bool))
         return pa.StructArray.from_arrays(
             [pa.array(names[chosen], pa.string()), pa.array(sure), pa.array(accepted)], added
         )

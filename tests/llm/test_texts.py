@@ -28,6 +28,25 @@ def test_language_of_unseen_texts(spark, odd_docs):
     assert language_id.fit_language_model(docs.limit(0)).languages == ["und"]
 
 
+def test_unknown_languages_are_rejected(spark):
+    # Three made-up languages that share some syllables; each is left out of training in turn.
+    random_ = random.Random(4)
+    syllables = {"aa": ["ka", "lo", "mi", "tu", "en"], "bb": ["sch", "ung", "erd", "ost", "en"], "cc": ["ión", "pla", "qui", "dad", "mi"]}
+
+    def text(*langs):
+        return " ".join("".join(random_.choices(syllables[random_.choice(langs)], k=3)) for _ in range(60))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 150)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    for unknown in syllables:
+        model = language_id.fit_language_model(docs.where(F.col("lang") != unknown).where("doc_id < 300"))
+        mixed = spark.createDataFrame([(i, text(*syllables.keys() - {unknown}), "mixed") for i in range(50)], docs.schema)
+        found = language_id.identify_language(docs.where("doc_id >= 300").union(mixed), model)
+        accepted = {r.lang: r.share for r in found.groupBy("lang").agg(F.avg(F.col("lang_accepted").cast("int")).alias("share")).collect()}
+        assert accepted.pop(unknown) <= 0.05
+        assert min(accepted.values()) >= 0.98
+
+
 def labelled_texts(spark, words, bad_word: str):
     random_, rows = random.Random(3), []
     for i in range(400):
