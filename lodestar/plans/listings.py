@@ -10,6 +10,7 @@ from lodestar.operators.houses import house_features, normalize_houses, usable_h
 from lodestar.operators.lateness import late_records
 from lodestar.operators.nearby import add_nearby_prices
 from lodestar.operators.offset_ranges import received_ranges
+from lodestar.operators.price_reasons import explain_prices
 from lodestar.operators.pricing import fit_price_model, predict_prices
 from lodestar.schemas import HOUSE_FEATURES, LISTINGS_TOPIC, MESSAGE_KEY
 from lodestar.sinks.reports import write_quarantine
@@ -116,6 +117,12 @@ def score_listings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_prices(L.decode_listings(_messages(spark, tables_dir)), model).select(*DECODED_OUTPUT, "prediction")
 
 
+def explain_listing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight rows per listing record: how much each feature adds to the price that the model gives it, or takes away."""
+    model = _fit_model(spark, tables_dir)
+    return explain_prices(L.decode_listings(_messages(spark, tables_dir)), model, MESSAGE_KEY)
+
+
 def nearby_sale_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each decoded listing record with the number and mean price of the sales within five kilometres."""
     history = read_house_table(spark, table_path(tables_dir, "house_history"))
