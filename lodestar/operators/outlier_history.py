@@ -2,10 +2,11 @@
 
 The distance statistics after each export follow from running sums of what the export
 changed, so no export's full table is built again. Only projects that can be an
-outlier after some export at all are then followed through the exports.
+outlier after some export at all are then followed, and only through the exports that bring
+them a new distance or move the report's bounds across the one they have.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -57,14 +58,28 @@ def report_changes(snapshots: DataFrame, threshold: float = 2.0) -> DataFrame:
         .select("projectid")
         .distinct()
     )
-    exports = stats.agg(F.collect_list(F.struct("export_id", "mean", "stddev"))).scalar()
+    earlier = Window.orderBy("export_id")  # one row per export
+    moves = stats.select("*", F.lag("mean").over(earlier).alias("mean_before"), F.lag("stddev").over(earlier).alias("stddev_before"))
+    exports = moves.agg(F.collect_list(F.struct("export_id", "mean", "stddev", "mean_before", "stddev_before"))).scalar()
     path = Window.partitionBy("projectid").orderBy("export_id")
+
+    def reported(mean: Column, stddev: Column) -> Column:
+        return F.coalesce(beyond_threshold(zscore(F.col("distance"), mean, stddev), threshold), F.lit(False))
+
+    def may_change(export: Column) -> Column:
+        """At a new distance, or where the bounds cross the distance while it stays."""
+        crossed = reported(export["mean"], export["stddev"]) != reported(export["mean_before"], export["stddev_before"])
+        stays = (export["export_id"] > F.col("since")) & (F.col("until").isNull() | (export["export_id"] < F.col("until")))
+        return (export["export_id"] == F.col("since")) | (stays & crossed)
+
     return (
-        followed.select("projectid", F.inline(exports))
-        .join(snapshots.select("projectid", "export_id", "distance"), ["projectid", "export_id"], "left")
-        .withColumn("distance", F.last("distance", ignorenulls=True).over(path))
+        snapshots.select("projectid", "export_id", "distance")
+        .join(followed, "projectid")
+        .select("projectid", "distance", F.col("export_id").alias("since"), F.lead("export_id").over(path).alias("until"))
+        .withColumn("exports", exports)
+        .select("projectid", "distance", F.inline(F.filter("exports", may_change)))
         .withColumn("zscore", zscore(F.col("distance"), F.col("mean"), F.col("stddev")))
-        .withColumn("reported", F.coalesce(beyond_threshold(F.col("zscore"), threshold), F.lit(False)))
+        .withColumn("reported", reported(F.col("mean"), F.col("stddev")))
         .withColumn("before", F.lag("reported", 1, False).over(path))
         .where(F.col("reported") != F.col("before"))
         .select("export_id", "projectid", F.when(F.col("reported"), "entered").otherwise("left").alias("change"), "zscore")
