@@ -1,33 +1,36 @@
-"""Encode texts with a SentencePiece BPE vocabulary, and decode them, as relational operations.
+"""Encode texts with a SentencePiece BPE vocabulary, and decode them, where their rows are.
 
-Texts are split into words that no piece crosses, and each different word is encoded
-once. Its lattice is a relation: all substrings up to the length of the longest piece,
-joined to the table of pieces, give the edges, which are grouped by word. A
-higher-order aggregate then folds each word's edges, best score first: every edge
-joins the neighbouring symbols that spell it. The ids equal those of the sentencepiece
+Texts are split into words that no piece crosses. The lattice of a word has an edge for
+each of its substrings that is a piece. The edges are folded, best score first: every edge
+joins the two neighbouring symbols that spell it. The ids equal those of the sentencepiece
 library for the same vocabulary. (Taking the path with the highest sum of scores instead
 is right for unigram vocabularies; a BPE vocabulary's scores are ranks of merges.)
 
+A text has far more edges than characters, so no edge or word leaves the task that reads the text:
+encoding shuffles and writes nothing. Each task remembers the ids of a bounded number of words.
+
 A null or empty text has no ids. Characters without a piece are spelt in bytes.
 """
 
 import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.workspace import materialize
-
 SPACE = "▁"
 # Control characters, but for the carriage return, which pieces of program code hold.
 _CONTROL = r"\x00-\x0C\x0E-\x1F\x7F"
 # A word with the spaces before it, the spaces at the end, or one control character.
-_WORDS = rf"{SPACE}*[^{SPACE}{_CONTROL}]+|{SPACE}+|[{_CONTROL}]"
-# Control characters are words of their own, so these are free to bracket symbols.
-_OPEN, _CLOSE = "\x01", "\x02"
+_WORDS = re.compile(rf"{SPACE}*[^{SPACE}{_CONTROL}]+|{SPACE}+|[{_CONTROL}]")
+# Words that a task remembers at most, and the longest of them; longer ones rarely come again.
+REMEMBERED = 200_000
+LONGEST_REMEMBERED = 40
 
 
 @dataclass(frozen=True)
@@ -46,23 +49,17 @@ class Vocabulary:
         own[self.first_byte : self.first_byte + 256] = [bytes([b]) for b in range(256)]
         return own
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The pieces that text can spell: ``piece``, ``id``, ``rank`` (best first) and ``joins``.
-
-        ``joins`` are the pairs of bracketed symbols that make up the piece; only pieces join.
-        """
+    @cached_property
+    def spelling(self) -> dict[str, int]:
+        """The id of each piece that text can spell."""
         bytes_ = range(self.first_byte, self.first_byte + 256)
-        spelling = {piece: i for i, piece in enumerate(self.pieces) if i not in self.special and i not in bytes_}
-        rows = []
-        for piece, i in spelling.items():
-            halves = [(piece[:cut], piece[cut:]) for cut in range(1, len(piece))]
-            joins = [f"{_OPEN}{a}{_CLOSE}{_OPEN}{b}{_CLOSE}" for a, b in halves if self._joinable(a, spelling) and self._joinable(b, spelling)]
-            rows.append((piece, i, -self.scores[i], joins))
-        return spark.createDataFrame(rows, "piece string, id int, rank double, joins array<string>")
+        return {piece: i for i, piece in enumerate(self.pieces) if i not in self.special and i not in bytes_}
 
-    @staticmethod
-    def _joinable(symbol: str, spelling: dict[str, int]) -> bool:
-        return len(symbol) == 1 or symbol in spelling
+    @cached_property
+    def ranks(self) -> dict[str, float | None]:
+        """The rank (best first) of each piece that joins symbols, and None for other beginnings of such pieces."""
+        joining = {piece: -self.scores[i] for piece, i in self.spelling.items() if len(piece) > 1}
+        return {piece[:size]: None for piece in joining for size in range(2, len(piece))} | joining
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -82,68 +79,67 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, [model.get_score(i) for i in ids], first_byte, special)
 
 
-def split_words(text: Column) -> Column:
+def split_words(text: str) -> list[str]:
     """The words of a text, in order, with spaces written as in pieces."""
-    spaced = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(spaced, F.lit(_WORDS), F.lit(0))).otherwise(F.array().cast("array<string>"))
-
-
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``word`` and its ``ids``; ``words`` has the column ``word``, without repeats or nulls."""
-    pieces = vocabulary.table(words.sparkSession)
-    longest = max(map(len, vocabulary.pieces))
-    starts = F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start")
-    substrings = (
-        words.select("word", starts)
-        .select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start") + 1))).alias("size"))
-        .select("word", F.substring(F.col("word"), F.col("start"), F.col("size")).alias("piece"), F.expr("start = 1 AND size = 1").alias("first"))
-    )
-    # The pieces are a fixed vocabulary, so sending them to all tasks has a known size.
-    lattice = (
-        substrings.join(F.broadcast(pieces), "piece", "left")
-        # One row stays for a word in which no piece is found.
-        .where("id IS NOT NULL OR first")
-        .groupBy("word")
-        .agg(F.array_sort(F.collect_set(F.when(F.col("id").isNotNull(), F.struct("rank", "piece", "id", "joins")))).alias("edges"))
-    )
-    characters = F.regexp_replace("word", "(?s)(.)", f"{_OPEN}$1{_CLOSE}")
-    folded = F.aggregate(
-        F.filter("edges", lambda e: F.size(e["joins"]) > 0),
-        characters,
-        lambda now, e: F.aggregate(
-            e["joins"], now, lambda symbols, pair: F.replace(symbols, pair, F.concat(F.lit(_OPEN), e["piece"], F.lit(_CLOSE)))
-        ),
-    )
-    symbols = F.when(F.length("word") == 1, F.array("word")).otherwise(
-        F.split(F.substring(F.col("symbols"), F.lit(2), F.length("symbols") - 2), _CLOSE + _OPEN)
-    )
-
-    def ids(symbol: Column) -> Column:
-        known = F.element_at(F.col("known"), symbol)
-        in_bytes = F.transform(
-            F.regexp_extract_all(F.hex(F.encode(symbol, "UTF-8")), F.lit(".."), F.lit(0)),
-            lambda x: F.conv(x, 16, 10).cast("int") + vocabulary.first_byte,
-        )
-        return F.when(known.isNotNull(), F.array(known)).otherwise(in_bytes)
-
-    return (
-        lattice.select("word", F.map_from_entries(F.transform("edges", lambda e: F.struct(e["piece"], e["id"]))).alias("known"), folded.alias("symbols"))
-        .select("word", "known", symbols.alias("symbols"))
-        .select("word", F.flatten(F.transform("symbols", ids)).alias("ids"))
-    )
+    return _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def lattice(word: str, ranks: dict[str, float | None]) -> list[tuple[float, int, int]]:
+    """Rank, start and end of all substrings that are pieces, best first and then from the left."""
+    edges = []
+    for start in range(len(word) - 1):
+        for end in range(start + 2, len(word) + 1):
+            piece = word[start:end]
+            if piece not in ranks:
+                break
+            if (rank := ranks[piece]) is not None:
+                edges.append((rank, start, end))
+    return sorted(edges)
+
+
+def encode_word(word: str, vocabulary: Vocabulary) -> list[int]:
+    """The ids of a word, by folding its lattice."""
+    # Where the symbol that starts at each place ends; 0 where none starts.
+    ends = [*range(1, len(word) + 1), 0]
+    for _, start, end in lattice(word, vocabulary.ranks):
+        middle = ends[start]
+        if middle and ends[middle] == end:
+            ends[start], ends[middle] = end, 0
+    ids, start = [], 0
+    while start < len(word):
+        symbol = word[start : ends[start]]
+        known = vocabulary.spelling.get(symbol)
+        ids += [vocabulary.first_byte + b for b in symbol.encode()] if known is None else [known]
+        start = ends[start]
+    return ids
+
+
+class _Words(dict):
+    """The ids of words as bytes, worked out when first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", encode_word(word, self.vocabulary)).tobytes()
+        if len(self) < REMEMBERED and len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and the ``ids`` of each row's text."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    placed = rows.select("row", "id", F.posexplode_outer(split_words(F.col("text"))).alias("place", "word"))
-    words = materialize(encode_words(placed.where("word IS NOT NULL").select("word").distinct(), vocabulary), "encoded-words")
-    return (
-        placed.join(words, "word", "left")
-        .groupBy("row", "id")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("words"))
-        .select(F.col("id").alias(key), F.flatten(F.filter(F.transform("words", lambda w: w["ids"]), lambda x: x.isNotNull())).alias("ids"))
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _Words(shared.value)
+        for texts in batches:
+            found = [b"".join([known[word] for word in split_words(t.as_py() or "")]) for t in texts]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+    return docs.select(key, ids(F.col(text)).alias("ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "text") -> DataFrame:

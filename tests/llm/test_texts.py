@@ -126,6 +126,19 @@ def test_subwords_equal_the_library_and_decode(spark, odd_docs, tokenizer_dir):
     assert found == sorted(tuple(library.encode(r.text or "")) for r in small.select("text").collect())
 
 
+def test_subwords_are_encoded_without_a_shuffle(spark, odd_docs, tokenizer_dir, capsys):
+    import sentencepiece
+
+    path = f"{tokenizer_dir}/piece_bpe_32k.model"
+    encoded = subwords.encode(odd_docs, subwords.read_vocabulary(path))
+    encoded.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    # Very long texts and words are among them.
+    expected = [(r.doc_id, library.encode(r.text or "")) for r in odd_docs.collect()]
+    assert [(r.doc_id, r.ids) for r in encoded.collect()] == expected
+
+
 def luhn(digits: str) -> bool:
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
