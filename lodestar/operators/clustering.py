@@ -1,6 +1,7 @@
 """k-means fitting with MLlib; only the fitted centres come back to the driver."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -44,22 +45,45 @@ def fit_kmeans(
     ``layout`` = (key column, partitions) fixes the data layout first (see
     ``stable_layout``), so that fits of the same rows agree however they were read.
     """
+    return fit_kmeans_counts(df, columns, [k], seed, max_iter, tol, init_steps, layout)[k]
+
+
+def fit_kmeans_counts(
+    df: DataFrame,
+    columns: Sequence[str],
+    counts: Sequence[int],
+    seed: int = 1,
+    max_iter: int = 20,
+    tol: float = 1e-4,
+    init_steps: int = 2,
+    layout: tuple[str, int] | None = None,
+) -> dict[int, list[list[float]]]:
+    """The centres of ``fit_kmeans`` for several numbers of clusters.
+
+    The input is assembled and persisted once. The fits run side by side, as the short jobs of a
+    single one leave much of a cluster idle.
+    """
     source = stable_layout(df, *layout) if layout else df
     data = assemble(source.select(*columns), columns, "features").select("features")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if data.isEmpty():
-            return []
-        model = KMeans(
-            k=k,
-            seed=seed,
-            maxIter=max_iter,
-            tol=tol,
-            initMode="k-means||",
-            initSteps=init_steps,
-            distanceMeasure="euclidean",
-            featuresCol="features",
-        ).fit(data)
+            return {k: [] for k in counts}
+
+        def fit(k: int) -> list[list[float]]:
+            model = KMeans(
+                k=k,
+                seed=seed,
+                maxIter=max_iter,
+                tol=tol,
+                initMode="k-means||",
+                initSteps=init_steps,
+                distanceMeasure="euclidean",
+                featuresCol="features",
+            ).fit(data)
+            return [[float(x) for x in c] for c in model.clusterCenters()]
+
+        with ThreadPoolExecutor(len(counts)) as pool:
+            return dict(zip(counts, pool.map(fit, counts)))
     finally:
         data.unpersist()
-    return [[float(x) for x in c] for c in model.clusterCenters()]
