@@ -1,5 +1,7 @@
 """Listing-message queries: decoding, validation, versions, lateness and streaming jobs."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -199,19 +201,35 @@ def read_listing_stream_records(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(f"{base}/out")
 
 
+# A stream over a laid-out topic takes it in so many micro-batches, from files of about so many records at most.
+TOPIC_BATCHES = 6
+FILE_RECORDS = 100_000
+
+
+def lay_out_topic(records: DataFrame, folder: str, file_records: int = FILE_RECORDS) -> int:
+    """Write a topic's records as a folder of files and return how many files a micro-batch should take.
+
+    Records are spread by their offsets, so a busy topic partition fills many files. Copies of a
+    record share a file.
+    """
+    per_batch = max(1, math.ceil(records.count() / (TOPIC_BATCHES * file_records)))
+    records.repartition(TOPIC_BATCHES * per_batch, "partition", "offset").write.parquet(folder)
+    return per_batch
+
+
 def write_listing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded listings appended to a Parquet folder by a stream that is stopped part-way and restarted.
 
-    The topic's records are laid out in several files, of which a micro-batch takes one.
+    The topic's records are laid out in several files, of which a micro-batch takes a sixth.
     The first run is stopped once it has written something; the second resumes from its
     checkpoint and takes the rest. Each record is written exactly once.
     """
     base = new_work_folder(spark, "decoded-listings")
     records = _messages(spark, tables_dir).where(F.col("topic") == F.lit(LISTINGS_TOPIC))
-    records.repartition(6, "partition").write.parquet(f"{base}/topic")
+    per_batch = lay_out_topic(records, f"{base}/topic")
 
     def start(to_the_end: bool) -> StreamingQuery:
-        topic = read_listing_stream(spark, LISTINGS_TOPIC, path=f"{base}/topic", max_files_per_trigger=1)
+        topic = read_listing_stream(spark, LISTINGS_TOPIC, path=f"{base}/topic", max_files_per_trigger=per_batch)
         valid = S.decoded_stream(topic).where(F.col("field").isNull()).select(*DECODED_OUTPUT)
         return write_new_records(valid, to_batch_folders(f"{base}/out"), f"{base}/checkpoint", available_now=to_the_end)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.operators import listings as L
+from lodestar.plans import listings
 from lodestar.schemas import LISTINGS_TOPIC, MESSAGE_SCHEMA
 from lodestar.sources.listing_messages import subscribe_files
 from lodestar.streaming import listing_streams as S
@@ -164,3 +165,12 @@ def test_remembered_offsets_are_small(spark, tmp_path):
     million = spark.range(1_000_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
     NewRecordsOnly(lambda new, batch_id: None, str(tmp_path / "seen"))(million, 0)
     assert sum(file.stat().st_size for file in (tmp_path / "seen").rglob("*.parquet")) < 200_000
+
+
+def test_a_busy_partition_is_laid_out_in_many_files(spark, tmp_path):
+    # Made-up records, all in one topic partition.
+    records = spark.range(3000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    per_batch = listings.lay_out_topic(records, str(tmp_path / "topic"), file_records=100)
+    assert per_batch == 5
+    files = spark.read.parquet(str(tmp_path / "topic")).groupBy("_metadata.file_path").count().collect()
+    assert len(files) == 30 and max(r["count"] for r in files) < 200 and sum(r["count"] for r in files) == 3000
