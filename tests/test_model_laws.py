@@ -58,3 +58,11 @@ def test_stable_layout_makes_fits_repeatable(spark):
     a = fit_kmeans(df.repartition(3), ["x", "y"], k=3, seed=1, layout=("id", 4))
     b = fit_kmeans(df.repartition(7).orderBy(F.rand(3)), ["x", "y"], k=3, seed=1, layout=("id", 4))
     assert a == b
+
+
+def test_fits_side_by_side_equal_single_ones(spark):
+    from lodestar.operators.clustering import fit_kmeans, fit_kmeans_counts
+
+    df = spark.range(200).selectExpr("id", "double(id * id % 97) AS x", "double(id * 7 % 31) AS y")
+    together = fit_kmeans_counts(df, ["x", "y"], [2, 5], layout=("id", 4))
+    assert together == {k: fit_kmeans(df, ["x", "y"], k=k, layout=("id", 4)) for k in (2, 5)}
