@@ -47,13 +47,12 @@ class MergeExports:
         try:
             rejected = parsed.where(~is_complete()).select("file", "line", first_null_field(PROJECT_COLUMNS).alias("field"))
             write_quarantine(rejected, f"{self.output}/rejected/batch_id={batch_id}")
-            last = F.max_by(F.struct(*PROJECT_FEATURES), "place").alias("last")
-            merged = complete_rows(parsed).groupBy("export_id", PROJECT_ID).agg(last)
-            merged = merged.select("export_id", F.lit(0).alias("line_no"), PROJECT_ID, "last.*")
+            # The last line of the newest export; so a project has one row here and one in the table.
+            last = F.max_by(F.struct("export_id", *PROJECT_FEATURES), F.struct("export_id", "place")).alias("last")
+            merged = complete_rows(parsed).groupBy(PROJECT_ID).agg(last).select("last.export_id", F.lit(0).alias("line_no"), PROJECT_ID, *[f"last.{c}" for c in PROJECT_FEATURES])
             if batch_id > 0:
-                merged = merge_snapshots(batch.sparkSession.read.parquet(current_path(self.output, batch_id - 1)), merged)
-            else:
-                merged = merge_snapshots(merged, merged.limit(0))
+                current = batch.sparkSession.read.parquet(current_path(self.output, batch_id - 1))
+                merged = merge_snapshots(current, merged, version=F.col("export_id"))
             write_table(merged, current_path(self.output, batch_id))
         finally:
             parsed.unpersist()

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lodestar.operators.projects import current_projects, merge_snapshots, rejected_rows
 from lodestar.schemas import PROJECT_COLUMNS
 from lodestar.sources.project_exports import parse_export_lines
@@ -121,3 +123,16 @@ def test_project_csv_files_bind_by_position(spark, tmp_path):
     assert rows[2].project_duration_days is None and rows[2].days_elapsed is None
     assert rows[3].project_status is None
     assert rows[4].taskcount == 1
+
+
+def test_one_row_per_project_and_export_merges_by_the_export_alone(spark):
+    columns = "export_id bigint, line_no int, projectid bigint, project_status int, percent_complete double, project_duration_days int, days_elapsed int, labor_estimated double, labor_actual double, labor_basesum double, teamcount int, taskcount int"
+
+    def rows(export, projects):
+        return spark.createDataFrame([(export, 0, p, export, 0.5, 30, 10, 1.0, 2.0, 3.0, 4, 5) for p in projects], columns)
+
+    newer, older = rows(8, [1, 2]), rows(7, [2, 3])
+    merged = merge_snapshots(newer, older, version=F.col("export_id"))
+    assert "decimal" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(merged.collect()) == sorted(merge_snapshots(newer, older).collect())
+    assert {r.projectid: r.export_id for r in merged.collect()} == {1: 8, 2: 8, 3: 7}
