@@ -23,8 +23,11 @@ from lodestar.workspace import materialize
 
 # Points in a box, about, and boxes at most; fuller boxes are searched in several parts.
 BOX = 1024
-MOST_BOXES = 4096
+MOST_BOXES = 32_768
+# Points of the sample, or a dozen for each box if that is more.
 SAMPLE = 50_000
+# Rows of distances computed at a time, so that they stay in the processor's cache.
+ROWS = 64
 
 _POINT = "point bigint, features array<double>"
 
@@ -37,10 +40,12 @@ def _features(table: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distance of each row of ``a`` to each of ``b``; the same in both directions to the last bit."""
-    total = np.zeros((len(a), len(b)))
+    total, step = np.zeros((len(a), len(b))), np.empty((len(a), len(b)))
     for i in range(a.shape[1]):
-        total += (a[:, i, None] - b[None, :, i]) ** 2
-    return np.sqrt(total)
+        np.subtract(a[:, i, None], b[None, :, i], out=step)
+        np.multiply(step, step, out=step)
+        total += step
+    return np.sqrt(total, out=total)
 
 
 @dataclass
@@ -91,34 +96,62 @@ def _bound(k: int):
     def bound(table: pa.Table) -> pa.Table:
         points, bounds = _features(table), np.full(len(table), np.inf)
         if len(points) > k:
-            for at in range(0, len(points), 512):
+            for at in range(0, len(points), ROWS):
                 # The nearest of all is the point itself.
-                bounds[at : at + 512] = np.partition(distances(points[at : at + 512], points), k, axis=1)[:, k]
+                bounds[at : at + ROWS] = np.partition(distances(points[at : at + ROWS], points), k, axis=1)[:, k]
         return table.append_column("bound", pa.array(bounds))
 
     return bound
 
 
+def reached(points: np.ndarray, bounds: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a point and a box within its bound, as rows and numbers of boxes.
+
+    ``low`` and ``high`` are the corners around the points of each node of the tree, in breadth-first order. A box
+    is only looked at if the point reaches all nodes above it, so the work hardly grows with the number of boxes.
+    """
+    row, node = np.arange(len(points)), np.zeros(len(points), int)
+    first_box = len(low) // 2
+    while True:
+        away = np.zeros(len(row))
+        for i in range(points.shape[1]):
+            at = points[row, i]
+            away += np.maximum(np.maximum(low[node, i] - at, at - high[node, i]), 0) ** 2
+        # Roundings must not hide a box.
+        near = np.sqrt(away) <= bounds[row] * (1 + 1e-9)
+        row, node = row[near], node[near]
+        if not len(node) or node[0] >= first_box:
+            return row, node - first_box
+        row, node = np.repeat(row, 2), np.repeat(2 * node + 1, 2)
+        node[1::2] += 1
+
+
+def _corners(boxes: np.ndarray, least: np.ufunc) -> np.ndarray:
+    """The corners of all nodes of the tree, from those of its boxes."""
+    levels = [boxes]
+    while len(levels[0]) > 1:
+        levels.insert(0, least(levels[0][::2], levels[0][1::2]))
+    return np.concatenate(levels)
+
+
 def _spread(low: np.ndarray, high: np.ndarray, parts: np.ndarray):
     """Send each point to all parts of the boxes that its bound reaches."""
-    box_of_part = np.repeat(np.arange(len(parts)), parts)
-    part = np.arange(len(box_of_part)) - np.repeat(np.cumsum(parts) - parts, parts)
+    low, high = _corners(low, np.minimum), _corners(high, np.maximum)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                rows = batch.slice(at, 1024)
-                points = _features(rows)
-                away = np.zeros((len(points), len(low)))
-                for i in range(points.shape[1]):
-                    away += np.maximum(np.maximum(low[:, i] - points[:, i, None], points[:, i, None] - high[:, i]), 0) ** 2
-                # Roundings must not hide a box.
-                near = np.sqrt(away) <= rows["bound"].to_numpy()[:, None] * (1 + 1e-9)
-                row, to = np.nonzero(near[:, box_of_part])
-                taken = [rows[name].take(pa.array(row)) for name in ("point", "features", "bound")]
-                yield pa.RecordBatch.from_arrays(
-                    [*taken, pa.array(box_of_part[to]), pa.array(part[to])], ["point", "features", "bound", "box", "part"]
-                )
+            for at in range(0, len(batch), 256):
+                rows = batch.slice(at, 256)
+                row, box = reached(_features(rows), rows["bound"].to_numpy(), low, high)
+                count = parts[box]
+                part = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                row, box = np.repeat(row, count), np.repeat(box, count)
+                for first in range(0, len(row), 65_536):
+                    own = slice(first, first + 65_536)
+                    taken = [rows[name].take(pa.array(row[own])) for name in ("point", "features", "bound")]
+                    yield pa.RecordBatch.from_arrays(
+                        [*taken, pa.array(box[own]), pa.array(part[own])], ["point", "features", "bound", "box", "part"]
+                    )
 
     return spread
 
@@ -130,10 +163,10 @@ def _search(k: int):
         points, others, names = _features(asked), _features(held), held["point"].to_numpy()
         own, bounds = asked["point"].to_numpy(), asked["bound"].to_numpy()
         found = [[], [], []]
-        for at in range(0, len(points) if len(others) else 0, 512):
-            away = distances(points[at : at + 512], others)
-            away[own[at : at + 512, None] == names] = np.inf
-            limit = bounds[at : at + 512]
+        for at in range(0, len(points) if len(others) else 0, ROWS):
+            away = distances(points[at : at + ROWS], others)
+            away[own[at : at + ROWS, None] == names] = np.inf
+            limit = bounds[at : at + ROWS]
             if len(others) > k:
                 limit = np.minimum(limit, np.partition(away, k - 1, axis=1)[:, k - 1])
             row, other = np.nonzero((away <= limit[:, None]) & np.isfinite(away))
@@ -155,9 +188,10 @@ def nearest_points(points: DataFrame, k: int, box: int = BOX) -> DataFrame:
     size = points.select(F.size("features")).first()
     if size is None:
         return points.select("point", F.lit(None).cast("double").alias("reach"), F.array().cast("array<struct<distance:double,other:bigint>>").alias("near"))
-    share = min(SAMPLE / total, 1.0)
-    sample = points.where(F.pmod(F.xxhash64("features"), F.lit(1 << 30)) < int(share * (1 << 30))).select("features").toPandas()
-    cuts = Boxes.around(np.array(sample["features"].tolist(), float).reshape(-1, size[0]), min(total // box, MOST_BOXES))
+    count = min(total // box, MOST_BOXES)
+    share = min(max(SAMPLE, 12 * count) / total, 1.0)
+    sample = points.where(F.pmod(F.xxhash64("features"), F.lit(1 << 30)) < int(share * (1 << 30))).select("features").toArrow()
+    cuts = Boxes.around(_features(sample), count)
     placed = materialize(points.mapInArrow(_place(cuts), f"{_POINT}, box bigint"), "boxed-points")
     sides = [F.min(F.col("features")[i]) for i in range(size[0])] + [F.max(F.col("features")[i]) for i in range(size[0])]
     boxes = placed.groupBy("box").agg(F.count("*").alias("size"), F.array(*sides).alias("sides")).toPandas().set_index("box")
@@ -166,9 +200,10 @@ def nearest_points(points: DataFrame, k: int, box: int = BOX) -> DataFrame:
     low, high = np.full((len(parts), size[0]), np.inf), np.full((len(parts), size[0]), -np.inf)
     both = np.array(boxes["sides"].tolist()).reshape(-1, 2 * size[0])
     low[boxes.index], high[boxes.index] = both[:, : size[0]], both[:, size[0] :]
-    in_parts = F.create_map(*[F.lit(int(x)) for i in np.flatnonzero(parts > 1) for x in (i, parts[i])]) if (parts > 1).any() else None
-    count = F.coalesce(in_parts[F.col("box").cast("int")], F.lit(1)) if in_parts is not None else F.lit(1)
-    held = placed.withColumn("part", F.pmod(F.xxhash64("point"), count).cast("bigint"))
+    several = [(int(i), int(parts[i])) for i in np.flatnonzero(parts > 1)]
+    counts = F.broadcast(points.sparkSession.createDataFrame(several, "box bigint, parts int"))
+    part = F.pmod(F.xxhash64("point"), F.coalesce("parts", F.lit(1))).cast("bigint")
+    held = placed.join(counts, "box", "left").select("point", "features", "box", part.alias("part"))
     asked = (
         held.groupBy("box", "part").applyInArrow(_bound(k), f"{_POINT}, box bigint, part bigint, bound double")
         .mapInArrow(_spread(low, high, parts), f"{_POINT}, bound double, box bigint, part bigint")

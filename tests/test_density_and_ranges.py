@@ -38,6 +38,18 @@ def test_factors_match_brute_force(spark, box):
     assert all(found[p] == pytest.approx(wanted[p], rel=1e-9) for p in wanted)
 
 
+def test_boxes_within_reach_are_found_through_the_tree():
+    rng = np.random.default_rng(5)
+    points, bounds = rng.normal(size=(300, 3)), rng.uniform(0, 0.6, 300)
+    boxes = density.Boxes.around(points, 32)
+    of = boxes.of(points)
+    low = np.array([points[of == b].min(axis=0) for b in range(32)])
+    high = np.array([points[of == b].max(axis=0) for b in range(32)])
+    away = np.linalg.norm(np.maximum(np.maximum(low - points[:, None], points[:, None] - high), 0), axis=2)
+    row, box = density.reached(points, bounds, density._corners(low, np.minimum), density._corners(high, np.maximum))
+    assert sorted(zip(row, box)) == sorted(zip(*np.nonzero(away <= bounds[:, None])))
+
+
 def test_few_points_have_each_other_as_neighbours(spark):
     frame = spark.createDataFrame([([0.0],), ([1.0],), ([9.0],), ([9.0],)], "features array<double>")
     assert {tuple(r.features): r.factor for r in density.outlier_factors(frame).collect()} == pytest.approx(brute_force_factors(np.array([[0.0], [1.0], [9.0]]), 20))
