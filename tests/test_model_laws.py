@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import outliers as O
 from lodestar.operators.clustering import assemble
 from lodestar.operators.houses import normalize_houses, usable_houses
-from lodestar.operators.pricing import fit_price_model
+from lodestar.operators.pricing import fit_price_model, price_pipeline
 from lodestar.sources.house_history import read_house_table
 
 
@@ -66,3 +66,15 @@ def test_fits_side_by_side_equal_single_ones(spark):
     df = spark.range(200).selectExpr("id", "double(id * id % 97) AS x", "double(id * 7 % 31) AS y")
     together = fit_kmeans_counts(df, ["x", "y"], [2, 5], layout=("id", 4))
     assert together == {k: fit_kmeans(df, ["x", "y"], k=k, layout=("id", 4)) for k in (2, 5)}
+
+
+def test_deep_trees_keep_the_places_of_their_rows(spark):
+    columns = ["mediumIncome", "houseAge", "numberOfRooms", "numberOfBedrooms", "population", "averageOccupation", "latitude", "longitude"]
+    sales = spark.range(800).select(*[((F.col("id") * (i + 3)) % (89 + i)).cast("double").alias(c) for i, c in enumerate(columns)])
+    sales = sales.withColumn("price", F.col("mediumIncome") * 7 + F.col("latitude") * F.col("houseAge")).coalesce(1)
+    pipeline = price_pipeline(num_trees=4, max_depth=7)
+    forest = pipeline.getStages()[-1]
+    assert forest.getCacheNodeIds()
+    kept = pipeline.fit(sales).stages[-1].toDebugString.split("\n", 1)[1]
+    forest.setCacheNodeIds(False)
+    assert pipeline.fit(sales).stages[-1].toDebugString.split("\n", 1)[1] == kept
