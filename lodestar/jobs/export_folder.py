@@ -49,7 +49,8 @@ class MergeExports:
             write_quarantine(rejected, f"{self.output}/rejected/batch_id={batch_id}")
             # The last line of the newest export; so a project has one row here and one in the table.
             last = F.max_by(F.struct("export_id", *PROJECT_FEATURES), F.struct("export_id", "place")).alias("last")
-            merged = complete_rows(parsed).groupBy(PROJECT_ID).agg(last).select("last.export_id", F.lit(0).alias("line_no"), PROJECT_ID, *[f"last.{c}" for c in PROJECT_FEATURES])
+            merged = complete_rows(parsed).groupBy(PROJECT_ID).agg(last)
+            merged = merged.select(F.lit(0).alias("line_no"), PROJECT_ID, "last.*")
             if batch_id > 0:
                 current = batch.sparkSession.read.parquet(current_path(self.output, batch_id - 1))
                 merged = merge_snapshots(current, merged, version=F.col("export_id"))
