@@ -8,12 +8,13 @@ A run sorts sets into buckets along chosen paths (Christiani and Pagh, 2017). Ea
 picks a few of its shingles by a random function that all sets share, so similar sets
 tend to pick the same one and meet in its bucket. Buckets that are still large, such as
 those of a widespread passage, are split again by further shingles picked in the same
-way. Runs are repeated until a linked pair meets at least once with the wanted ``recall``.
+way. Near copies of each other would mostly stay together, so their buckets are left whole.
+Runs are repeated until a linked pair meets at least once with the wanted ``recall``.
 
 In the final buckets, short sketches of the sets rule out most pairs, and the remaining
-ones are compared shingle by shingle. Buckets that no split makes small hold near copies of
-each other; they are compared block against block in separate tasks. Each pair counts
-in one bucket only, so ``links`` is exact for the pairs found. Pairs are never written
+ones are compared shingle by shingle. Large buckets are compared block against block in
+separate tasks. Each pair counts in one bucket only, the largest that both sets are in, so
+``links`` is exact for the pairs found. Pairs are never written
 out: a bucket reports the number of links of each set and a star of links per group.
 
 Null and empty texts have the empty set, and are copies of each other. A text of fewer
@@ -32,7 +33,7 @@ from lodestar.llm.components import connected_components
 from lodestar.llm.text_hashing import hash_shingles, hash_words, mix, text_blocks
 from lodestar.workspace import materialize
 
-# A bucket with more sets than this is split along the path, as long as the path goes on.
+# A bucket with more sets than this is split along the path, as long as that at least halves its pairs.
 BUCKET = 256
 # Buckets that stay larger than this are compared in blocks of about so many sets.
 BLOCK = 1024
@@ -40,8 +41,6 @@ BLOCK = 1024
 DEPTH = 3
 SKETCH = 128
 
-_NODE = "struct<parent:bigint,bucket:bigint>"
-
 
 def runs_needed(recall: float, depth: int = DEPTH) -> int:
     """Runs after which a pair just similar enough has met with probability ``recall``.
@@ -55,20 +54,18 @@ def runs_needed(recall: float, depth: int = DEPTH) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meeting))
 
 
-def choose_paths(shingles: np.ndarray, similarity: float, runs: int, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """Parent and bucket of each node on the chosen paths of one set, over all runs."""
+def first_ends(runs: int) -> np.ndarray:
+    """Where the path of each run begins."""
+    return mix(np.arange(1, runs + 1, dtype=np.uint64))
+
+
+def extend_paths(shingles: np.ndarray, ends: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that one set reaches by one more shingle from ``ends``, and the index of the end before each."""
     if not len(shingles):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     limit = np.uint64(min(2.0**64 / (similarity * len(shingles)), 2.0**64 - 2048))
-    ends = mix(np.arange(1, runs + 1, dtype=np.uint64))
-    parents, buckets = [], []
-    for level in range(depth):
-        path, shingle = np.nonzero(mix(shingles[None, :] ^ ends[:, None]) <= limit)
-        found = mix(ends[path] * np.uint64(3) + shingles[shingle])
-        parents.append(ends[path] if level else np.zeros(len(path), np.uint64))
-        buckets.append(found)
-        ends = found
-    return np.concatenate(parents), np.concatenate(buckets)
+    path, shingle = np.nonzero(mix(shingles[None, :] ^ ends[:, None]) <= limit)
+    return path, mix(ends[path] * np.uint64(3) + shingles[shingle])
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -83,10 +80,11 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 def _describe(similarity: float, runs: int, words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         described = set()  # only the first of equal sets in a task brings their content
+        starts = first_ends(runs)
         for batch in batches:
             for first, data, offsets in text_blocks(batch.column("text")):
                 found = hash_shingles(hash_words(data, offsets), words)
-                prints, sets, sketches, ends, parents, buckets = [], [], [], [0], [], []
+                prints, sets, sketches, buckets = [], [], [], []
                 for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True):
                     own = np.unique(found.hashes[a:b])
                     name = np.array([own.sum(), mix(own).sum()], np.uint64).tobytes()
@@ -96,13 +94,7 @@ def _describe(similarity: float, runs: int, words: int):
                     # Comparing needs no more than 32 bits of a shingle's hash.
                     sets.append(np.unique((own >> np.uint64(20)).astype(np.uint32)).tobytes() if new else None)
                     sketches.append(sketch(own).tobytes() if new else None)
-                    parent, bucket = choose_paths(own if new else own[:0], similarity, runs)
-                    parents.append(parent)
-                    buckets.append(bucket)
-                    ends.append(ends[-1] + len(bucket))
-                nodes = pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate(x).view(np.int64)) for x in (parents, buckets)], ["parent", "bucket"]
-                )
+                    buckets.append(np.unique(extend_paths(own, starts, similarity)[1]).view(np.int64) if new else None)
                 size = len(prints)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -111,30 +103,78 @@ def _describe(similarity: float, runs: int, words: int):
                         pa.array(prints, pa.binary()),
                         pa.array(sets, pa.binary()),
                         pa.array(sketches, pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), nodes),
+                        pa.array(buckets, pa.list_(pa.int64())),
                     ],
-                    ["id", "text_hash", "set", "shingles", "sketch", "nodes"],
+                    ["id", "text_hash", "set", "shingles", "sketch", "buckets"],
                 )
 
     return describe
 
 
-def _final_buckets(described: DataFrame) -> DataFrame:
+def _follow(similarity: float):
+    """The rest of each set's paths from the buckets ``ends``: ``level``, ``parent`` and ``bucket``."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, levels, parents, buckets = ([np.zeros(0, kind)] for kind in (np.int64, np.int32, np.uint64, np.uint64))
+            for row in range(len(batch)):
+                shingles = np.frombuffer(batch.column("shingles")[row].as_buffer(), np.uint32).astype(np.uint64)
+                ends = batch.column("ends")[row].values.to_numpy().view(np.uint64)
+                for level in range(2, DEPTH + 1):
+                    path, found = extend_paths(shingles, ends, similarity)
+                    rows.append(np.full(len(found), row))
+                    levels.append(np.full(len(found), level, np.int32))
+                    parents.append(ends[path])
+                    buckets.append(found)
+                    ends = found
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("set").take(pa.array(np.concatenate(rows))),
+                    pa.array(np.concatenate(levels)),
+                    pa.array(np.concatenate(parents).view(np.int64)),
+                    pa.array(np.concatenate(buckets).view(np.int64)),
+                ],
+                ["set", "level", "parent", "bucket"],
+            )
+
+    return follow
+
+
+def _final_buckets(described: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``set``, ``bucket`` and its ``size`` for the buckets in which sets are compared."""
-    nodes = described.select("set", F.explode("nodes").alias("node")).select("set", "node.*")
-    # Copies choose the same paths; they are merged before they meet.
-    final, frontier = None, nodes.where("parent = 0").distinct()
-    for level in range(1, DEPTH + 1):
-        sizes = materialize(frontier.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    inside = sets.select("set", F.explode("buckets").alias("bucket"))
+    sizes = materialize(inside.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    final = inside.join(sizes.where(F.col("size") <= BUCKET), "bucket").select("set", "bucket", "size")
+    # Large buckets are few. As a table of their own they have a known size, by which Spark
+    # chooses whether to send them to all tasks.
+    large = materialize(sizes.where(F.col("size") > BUCKET), "large-buckets")
+    if large.isEmpty():
+        return final
+    inside = materialize(inside.join(large, "bucket").select("set", "bucket", "size"), "large-bucket-sets")
+    # Only sets in large buckets leave their task with their shingles.
+    paths = materialize(
+        described.where("shingles IS NOT NULL").select("set", "shingles", F.explode("buckets").alias("bucket"))
+        .join(large.select("bucket"), "bucket")
+        .groupBy("set").agg(F.first("shingles").alias("shingles"), F.collect_set("bucket").alias("ends"))
+        .mapInArrow(_follow(similarity), "set binary, level int, parent bigint, bucket bigint"),
+        "longer-paths",
+    )
+    for level in range(2, DEPTH + 1):
+        parts = paths.where(F.col("level") == level)
+        sizes = materialize(parts.groupBy("parent", "bucket").agg(F.count("*").alias("part")).where("part > 1"), "buckets")
+        left = sizes.groupBy(F.col("parent").alias("bucket")).agg(F.sum(F.col("part") * F.col("part")).alias("pairs"))
+        splits = F.coalesce("pairs", F.lit(0)) * 2 <= F.col("size") * F.col("size")
+        large = materialize(large.join(left, "bucket", "left").select("bucket", splits.alias("splits")), "large-buckets")
+        final = final.unionByName(inside.join(large.where("NOT splits").select("bucket"), "bucket"))
+        sizes = materialize(
+            sizes.join(large.where("splits").select(F.col("bucket").alias("parent")), "parent").select("bucket", F.col("part").alias("size")), "buckets"
+        )
         done = sizes if level == DEPTH else sizes.where(F.col("size") <= BUCKET)
-        here = frontier.join(done, "bucket").select("set", "bucket", "size")
-        final = here if final is None else final.unionByName(here)
-        # Large buckets are few. As a table of their own they have a known size, by which Spark
-        # chooses whether to send them to all tasks.
-        large = materialize(sizes.where(F.col("size") > BUCKET).select(F.col("bucket").alias("parent")), "large-buckets")
+        final = final.unionByName(parts.join(done, "bucket").select("set", "bucket", "size"))
+        large = materialize(sizes.where(F.col("size") > BUCKET), "large-buckets")
         if level == DEPTH or large.isEmpty():
             return final
-        frontier = nodes.join(large, "parent", "left_semi").distinct()
+        inside = parts.join(large, "bucket").select("set", "bucket", "size")
     return final
 
 
@@ -166,23 +206,26 @@ def _likely_links(members: pa.StructArray, bucket: int, one_block: bool, similar
     """Which members may be linked to which later ones by their sketches, and are judged in this bucket."""
     sketches = _joined(members.field("sketch"), "u1", SKETCH)
     side = members.field("side").to_numpy()
-    lists = members.field("buckets").to_pylist()
+    lists = members.field("buckets").to_pylist()  # all in the same order
     buckets = np.full((len(lists), max(map(len, lists))), bucket)
     for row, own in enumerate(lists):
         buckets[row, : len(own)] = own
+    home = buckets[:, 0]
     pairs = np.zeros((len(members), len(members)), bool)
     for left in range(len(members) - 1):
-        others = np.arange(left + 1, len(members))
-        if not one_block:
-            others = others[side[others] != side[left]]
-        used = ((sketches[others] != 0) | (sketches[left] != 0)).sum(axis=1)
-        equal = ((sketches[others] == sketches[left]) & (sketches[left] != 0)).sum(axis=1)
+        wanted = np.ones(len(members) - left - 1, bool) if one_block else side[left + 1 :] != side[left]
+        if home[left] != bucket:
+            wanted &= home[left + 1 :] != home[left]
+        others = left + 1 + np.flatnonzero(wanted)
+        theirs = sketches[others]
+        used = ((theirs | sketches[left]) != 0).sum(axis=1)
+        equal = ((theirs == sketches[left]) & (sketches[left] != 0)).sum(axis=1)
         # Five standard deviations below the wanted similarity no linked pair is to be expected.
         least = similarity - 5 * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
         likely = others[equal >= least * used]
-        # Pairs that also share a lesser bucket are judged there.
-        lesser = buckets[left][buckets[left] < bucket]
-        pairs[left, likely[~np.isin(buckets[likely], lesser).any(axis=1)]] = True
+        # Pairs that also share an earlier bucket are judged there.
+        earlier = lists[left][: lists[left].index(bucket)]
+        pairs[left, likely[~np.isin(buckets[likely], earlier).any(axis=1)]] = True
     return pairs
 
 
@@ -247,8 +290,10 @@ def _judge(similarity: float):
 
 def _links(described: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``u``, its number of ``links`` in a bucket and the least set ``v`` of its group there."""
-    buckets = _final_buckets(described)
-    own = buckets.groupBy("set").agg(F.array_sort(F.collect_list(F.struct("bucket", "size"))).alias("found"))
+    buckets = _final_buckets(described, sets, similarity)
+    # The largest bucket comes first: most pairs of near copies are judged there, and passed over in all others.
+    order = F.struct((-F.col("size")).alias("order"), "bucket", "size")
+    own = buckets.groupBy("set").agg(F.array_sort(F.collect_list(order)).alias("found"))
     blocks = F.ceil(F.col("at.size") / F.lit(BLOCK)).cast("int")
     side = F.when(blocks > 1, F.pmod(F.xxhash64("set"), blocks).cast("int")).otherwise(0)
     placed = (
@@ -288,15 +333,14 @@ def _classes(docs: DataFrame, text: str, key: str, similarity: float, recall: fl
     described = materialize(
         texts.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
             _describe(similarity, runs_needed(recall), words),
-            f"id {kind}, text_hash bigint, set binary, shingles binary, sketch binary, nodes array<{_NODE}>",
+            f"id {kind}, text_hash bigint, set binary, shingles binary, sketch binary, buckets array<bigint>",
         ),
         "shingle-sets",
     )
     # A null id counts as larger than any other.
     first = F.min(F.struct(F.col("id").isNull().alias("blank"), "id", "text_hash"))
-    sets = materialize(
-        described.groupBy("set").agg(F.count("*").alias("copies"), first.alias("first"), F.first("sketch", ignorenulls=True).alias("sketch")), "sets"
-    )
+    content = [F.first(name, ignorenulls=True).alias(name) for name in ("sketch", "buckets")]
+    sets = materialize(described.groupBy("set").agg(F.count("*").alias("copies"), first.alias("first"), *content), "sets")
     links = materialize(_links(described, sets, similarity), "set-links")
     components = connected_components(links.select("u", "v"))
     near = links.groupBy(F.col("u").alias("set")).agg(F.sum("links").alias("near"))

@@ -90,6 +90,20 @@ def test_large_buckets_are_split_and_compared_in_blocks(spark, words, monkeypatc
     assert [found[i] for i in range(len(texts))] == brute_force_classes(texts)
 
 
+def test_near_copies_are_not_split_again_and_again(spark, words, monkeypatch):
+    """A set of near copies meets the others in its first buckets, about ten, however many copies there are."""
+    monkeypatch.setattr(jaccard_join, "BUCKET", 8)
+    split, found = jaccard_join._final_buckets, []
+    monkeypatch.setattr(jaccard_join, "_final_buckets", lambda *given: found.append(split(*given)) or found[-1])
+    base = words(400, 1)
+    for size in (50, 200):
+        texts = [" ".join([*base[:i], f"new{i}", *base[i + 1 :]]) for i in range(size)]
+        docs = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id bigint, text string").repartition(8)
+        rows = jaccard_join.near_duplicate_classes(docs).collect()
+        assert {(r.class_id, r.links) for r in rows} == {(0, 2 * size - 1)}
+        assert found.pop().count() <= 13 * size
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert jaccard_join.near_duplicate_classes(odd_docs).count() == odd_docs.count()
     kept = jaccard_join.drop_near_duplicates(odd_docs)
