project_outliers_by_density: merge neighbours as lists and look them up without sorting

Symptom: on 2,500,000 export lines the query spills while it gathers each point's neighbours. Before each merge, tasks sort some twenty rows for each point.
Evidence: event log with 12 shuffle partitions and six cores. The step that collects the neighbours spilled 3,943 MB (869 MB on disk) for 78 MB of input, and the joins of neighbours held up to 495 MB in a task.
Fix: the search returns one row with a list for each point. The joins hold one value for each point in a hash table, and the many neighbour rows pass by unsorted. More points than 65,536 for each shuffle partition make more tasks instead of fuller ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1823 -> 1568 s, shuffle 8.45 -> 8.41 GB, spill 1.77 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 822 -> 336 MB; at 6 GB of input CPU 10033 -> 9366 s, shuffle 62.85 -> 62.44 GB, spill 13.12 -> 0.00 GB, read 19.73 -> 19.77 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 1057 -> 973 MB; with hot keys, at 1 GB of input CPU 1502 -> 1483 s, shuffle 8.45 -> 8.41 GB, spill 1.76 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 822 -> 336 MB.

@@ -28,8 +28,11 @@ MOST_BOXES = 32_768
 SAMPLE = 50_000
 # Rows of distances computed at a time, so that they stay in the processor's cache.
 ROWS = 64
+# Points whose neighbours one task merges or looks up, at most; more points make more tasks.
+TASK_POINTS = 1 << 16
 
 _POINT = "point bigint, features array<double>"
+_NEAR = "array<struct<distance:double,other:bigint>>"
 
 
 def _features(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -157,12 +160,12 @@ def _spread(low: np.ndarray, high: np.ndarray, parts: np.ndarray):
 
 
 def _search(k: int):
-    """The k nearest points of a part of a box to each point sent there, and those as near as the last."""
+    """The k nearest points of a part of a box to each point sent there, and those as near as the last: a row for each point that has any."""
 
     def search(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
         points, others, names = _features(asked), _features(held), held["point"].to_numpy()
         own, bounds = asked["point"].to_numpy(), asked["bound"].to_numpy()
-        found = [[], [], []]
+        counts, found = np.zeros(len(own), int), [(np.zeros(0), np.zeros(0, np.int64))]
         for at in range(0, len(points) if len(others) else 0, ROWS):
             away = distances(points[at : at + ROWS], others)
             away[own[at : at + ROWS, None] == names] = np.inf
@@ -170,14 +173,21 @@ def _search(k: int):
             if len(others) > k:
                 limit = np.minimum(limit, np.partition(away, k - 1, axis=1)[:, k - 1])
             row, other = np.nonzero((away <= limit[:, None]) & np.isfinite(away))
-            for out, values in zip(found, (own[at + row], names[other], away[row, other]), strict=True):
-                out.append(values)
-        columns = [np.concatenate(x) if x else np.zeros(0) for x in found]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["point", "other", "distance"])
+            counts[at : at + ROWS] = np.bincount(row, minlength=len(away))
+            found.append((away[row, other], names[other]))
+        links = pa.StructArray.from_arrays([np.concatenate(x) for x in zip(*found, strict=True)], ["distance", "other"])
+        ends = pa.array(np.concatenate([[0], np.cumsum(counts[counts > 0])]), pa.int32())
+        return pa.table([own[counts > 0], pa.ListArray.from_arrays(ends, links)], ["point", "near"])
 
     return search
 
 
+def _dealt(rows: DataFrame, key: str, points: int) -> DataFrame:
+    """Deal rows out by a point's number to more tasks than Spark would, if there are many points."""
+    tasks = math.ceil(points / TASK_POINTS)
+    return rows.repartition(tasks, key) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
+
+
 def nearest_points(points: DataFrame, k: int, box: int = BOX) -> DataFrame:
     """``point``, its ``reach`` and ``near``: an array of ``distance`` and ``other`` of all points within reach.
 
@@ -187,7 +197,7 @@ def nearest_points(points: DataFrame, k: int, box: int = BOX) -> DataFrame:
     total = points.count()
     size = points.select(F.size("features")).first()
     if size is None:
-        return points.select("point", F.lit(None).cast("double").alias("reach"), F.array().cast("array<struct<distance:double,other:bigint>>").alias("near"))
+        return points.select("point", F.lit(None).cast("double").alias("reach"), F.array().cast(_NEAR).alias("near"))
     count = min(total // box, MOST_BOXES)
     share = min(max(SAMPLE, 12 * count) / total, 1.0)
     sample = points.where(F.pmod(F.xxhash64("features"), F.lit(1 << 30)) < int(share * (1 << 30))).select("features").toArrow()
@@ -208,8 +218,8 @@ def nearest_points(points: DataFrame, k: int, box: int = BOX) -> DataFrame:
         held.groupBy("box", "part").applyInArrow(_bound(k), f"{_POINT}, box bigint, part bigint, bound double")
         .mapInArrow(_spread(low, high, parts), f"{_POINT}, bound double, box bigint, part bigint")
     )
-    found = asked.groupBy("box", "part").cogroup(held.groupBy("box", "part")).applyInArrow(_search(k), "point bigint, other bigint, distance double")
-    near = found.groupBy("point").agg(F.array_sort(F.collect_list(F.struct("distance", "other"))).alias("near"))
+    found = asked.groupBy("box", "part").cogroup(held.groupBy("box", "part")).applyInArrow(_search(k), f"point bigint, near {_NEAR}")
+    near = _dealt(found, "point", total).groupBy("point").agg(F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
     return near.withColumn("reach", F.element_at("near", F.least(F.lit(k), F.size("near")))["distance"]).select(
         "point", "reach", F.filter("near", lambda x: x["distance"] <= F.col("reach")).alias("near")
     )
@@ -224,10 +234,16 @@ def outlier_factors(rows: DataFrame, k: int = 20, box: int = BOX) -> DataFrame:
     points = materialize(distinct, "distinct-points")
     near = materialize(nearest_points(points, k, box), "nearest-points")
     links = near.select("point", F.explode("near").alias("link")).select("point", "link.*")
+    total = points.count()
+
+    def with_other(values: DataFrame) -> DataFrame:
+        """The links with a value of their other point. Tasks hold one value for each point, and the many links pass by unsorted."""
+        return _dealt(links, "other", total).join(_dealt(values, "other", total).hint("shuffle_hash"), "other")
+
     reach = near.select(F.col("point").alias("other"), F.col("reach").alias("other_reach"))
     density = materialize(
-        links.join(reach, "other").groupBy("point").agg((1 / F.avg(F.greatest("distance", "other_reach"))).alias("density")), "point-densities"
+        with_other(reach).groupBy("point").agg((1 / F.avg(F.greatest("distance", "other_reach"))).alias("density")), "point-densities"
     )
     around = density.select(F.col("point").alias("other"), F.col("density").alias("other_density"))
-    factors = links.join(around, "other").groupBy("point").agg(F.avg("other_density").alias("around")).join(density, "point")
+    factors = with_other(around).groupBy("point").agg(F.avg("other_density").alias("around")).join(density, "point")
     return factors.join(points, "point").select("features", (F.col("around") / F.col("density")).alias("factor"))

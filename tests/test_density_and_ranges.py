@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,23 @@ def test_factors_match_brute_force(spark, box):
     assert all(found[p] == pytest.approx(wanted[p], rel=1e-9) for p in wanted)
 
 
+def test_tasks_hold_few_points_and_no_links(spark, monkeypatch):
+    """The search gives one row per point, and points beyond a task's share make more tasks instead of fuller ones."""
+    points = np.random.default_rng(3).normal(size=(400, 2))
+    table = pa.table({"point": range(400), "features": points.tolist(), "bound": [np.inf] * 400})
+    found = density._search(5)((), table, table)
+    assert found["point"].to_pylist() == list(range(400)) and {len(near) for near in found["near"]} == {5}
+    assert density._search(5)((), table, table.slice(0, 0)).num_rows == density._search(5)((), table.slice(0, 1), table.slice(0, 1)).num_rows == 0
+
+    monkeypatch.setattr(density, "TASK_POINTS", 20)
+    frame = spark.createDataFrame([(p,) for p in points.tolist()], "features array<double>")
+    factors = density.outlier_factors(frame, 5, 16)
+    plan = factors._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [other" in plan and plan.count("REPARTITION_BY_NUM") == plan.count(", 20), REPARTITION_BY_NUM") == 2
+    wanted = brute_force_factors(points, 5)
+    assert {tuple(r.features): r.factor for r in factors.collect()} == pytest.approx(wanted, rel=1e-9)
+
+
 def test_boxes_within_reach_are_found_through_the_tree():
     rng = np.random.default_rng(5)
     points, bounds = rng.normal(size=(300, 3)), rng.uniform(0, 0.6, 300)
