project_outliers_within_cluster: compute each project's distance once

Symptom: the query spends most of its time on arithmetic for half a million projects, over 25 microseconds a row in each of two passes.
Evidence: the join on the cluster filters out rows without one, and the optimizer works that filter out from the features, with all six distances many times over: 30,274 characters of plan in both passes. The generated code is too long to be compiled. These two passes took 30 of 40 task seconds on 500,000 lines.
Fix: distances are written once as a narrow table, as project_outliers_each_export does, and the statistics and scores are computed from it.
Effect: at 1 GB of input CPU 610 -> 241 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.44 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2379 -> 630 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.63 GB, longest task 77 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 593 -> 236 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.44 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -287,9 +287,14 @@ def project_outliers_each_export(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def project_outliers_within_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outliers judged against their own fixed-centre cluster's distance statistics."""
+    """Outliers judged against their own fixed-centre cluster's distance statistics.
+
+    The distances are written once as a narrow table, which both the statistics and the scoring pass
+    read. Otherwise the join on the cluster would compute all distances many times over, to drop rows without one.
+    """
     assigned, _, _ = _fixed_assignment(spark, tables_dir)
-    scored = O.grouped_zscores(assigned.select(PROJECT_ID, "cluster", "distance"), ["cluster"], few_groups=True)
+    distances = materialize(assigned.select(PROJECT_ID, "cluster", "distance"), "cluster-distances")
+    scored = O.grouped_zscores(distances, ["cluster"], few_groups=True)
     return O.keep_outliers(scored, THRESHOLD).select(PROJECT_ID, "cluster", "distance", "zscore")
 
 

@@ -36,6 +36,13 @@ def test_current_projects_aggregate_is_hash_based_with_partial_step(spark, data_
     assert "partial_max_by" in text
 
 
+def test_distances_within_clusters_are_computed_once(spark, data_root):
+    """Statistics and scores read them from a table; no filter or join works them out again from the features."""
+    text = plan_text(projects.project_outliers_within_cluster(spark, f"{data_root}/sf0.001"))
+    assert "ReadSchema: struct<projectid:bigint,cluster:int,distance:double>" in text
+    assert "labor_actual" not in text
+
+
 def test_listing_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(listings.late_listing_records(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp>" in text
